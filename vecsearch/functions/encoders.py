@@ -163,6 +163,9 @@ class Encoder:
 
     def column(self, text: Column | str, batch_size: int | None = None) -> Column:
         """Embedding column for ``text``; at most ``batch_size`` texts are embedded at a time."""
+        from vecsearch.session import ship_active
+
+        ship_active()
         encoder = self
 
         @F.arrow_udf(T.ArrayType(T.FloatType()))

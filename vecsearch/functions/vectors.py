@@ -36,18 +36,14 @@ def cosine_matrix_rows(am: np.ndarray, bm: np.ndarray) -> np.ndarray:
     return dot / (na * nb)
 
 
-@F.arrow_udf(T.DoubleType())
-def pair_cosine(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Cosine of row i of ``a`` with row i of ``b``; NULL if either is NULL."""
+def _cosine_batch(a: pa.Array, b: pa.Array) -> pa.Array:
     if len(a) == 0:
         return pa.array([], pa.float64())
     am, bm, null = _pairs(a, b)
     return pa.array(cosine_matrix_rows(am, bm), mask=null)
 
 
-@F.arrow_udf(T.DoubleType())
-def pair_sq_l2(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Squared Euclidean distance of row i of ``a`` and row i of ``b``; NULL if either is NULL."""
+def _sq_l2_batch(a: pa.Array, b: pa.Array) -> pa.Array:
     if len(a) == 0:
         return pa.array([], pa.float64())
     am, bm, null = _pairs(a, b)
@@ -55,6 +51,32 @@ def pair_sq_l2(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.einsum("ij,ij->i", d, d), mask=null)
 
 
+def pair_cosine(a: Column | str, b: Column | str) -> Column:
+    """Cosine of row i of ``a`` with row i of ``b`` (Arrow-batched); NULL if either is NULL."""
+    from vecsearch.session import ship_active
+
+    ship_active()
+
+    @F.arrow_udf(T.DoubleType())
+    def cosine(x: pa.Array, y: pa.Array) -> pa.Array:
+        return _cosine_batch(x, y)
+
+    return cosine(_c(a), _c(b))
+
+
+def pair_sq_l2(a: Column | str, b: Column | str) -> Column:
+    """Squared Euclidean distance of row i of ``a`` and ``b`` (Arrow-batched); NULL if either is NULL."""
+    from vecsearch.session import ship_active
+
+    ship_active()
+
+    @F.arrow_udf(T.DoubleType())
+    def sq_l2(x: pa.Array, y: pa.Array) -> pa.Array:
+        return _sq_l2_batch(x, y)
+
+    return sq_l2(_c(a), _c(b))
+
+
 def dot_expr(a: Column | str, b: Column | str) -> Column:
     return F.aggregate(
         F.zip_with(_c(a), _c(b), lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda acc, v: acc + v

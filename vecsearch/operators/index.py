@@ -2,18 +2,20 @@
 
 Layout under an index folder::
 
-    encoder/meta/           JSON row with the encoder's kind and fingerprint
-    data/version=<n>/       Parquet files of one version of the rows
+    encoder/meta/                     JSON row with the encoder's kind and fingerprint
+    data/version=<n>/part=<id>/       Parquet files of one write to version n
 
-Appends add files to the current version; a write that stops part-way leaves only Spark's
-``_temporary`` output, which readers ignore, so a rerun that skips ids already present
-finishes a build without duplicates. Changes to existing rows (a refresh) write the next
+Every write goes to a new ``part`` folder and counts only once Spark has committed it
+(``_SUCCESS``); a write that stops part-way is never read, so a rerun that skips ids
+already present finishes a build without losing or duplicating rows. Changes to existing rows (a refresh) write the next
 version, carrying unchanged rows over with their stored vectors. Opening an index with an
 encoder whose fingerprint differs from the recorded one fails.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 
 from vecsearch.functions.encoders import Encoder, read_fingerprint, save_encoder
 from vecsearch.operators.catalog import distinct_products, with_product_text
-from vecsearch.session import committed_versions, path_exists, ship_package
+from vecsearch.session import _fs, path_exists, ship_package
 
 INDEX_COLUMNS = ["product_id", "product_name", "product_text", "embedding"]
 INDEX_SCHEMA = T.StructType(
@@ -69,9 +71,31 @@ def embed_rows(rows: DataFrame, encoder: Encoder, batch_size: int | None = None)
 # ---------------------------------------------------------------- file system helpers
 
 
+def _parts(spark: SparkSession, path: str, version: int) -> list[str]:
+    """Folders of the committed writes (``_SUCCESS`` present) of one version."""
+    root = version_path(path, version)
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("part=") and fs.exists(_fs(spark, f"{root}/{name}/_SUCCESS")[1]):
+            out.append(f"{root}/{name}")
+    return sorted(out)
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions of an index: ``data/version=<n>`` folders holding ``_SUCCESS``."""
-    return committed_versions(spark, f"{path}/data", "version")
+    """Versions of an index that hold at least one committed write."""
+    fs, p = _fs(spark, f"{path}/data")
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("version=") and _parts(spark, path, int(name.split("=", 1)[1])):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
@@ -83,6 +107,11 @@ def version_path(path: str, version: int) -> str:
     return f"{path}/data/version={version}"
 
 
+def new_part_path(path: str, version: int) -> str:
+    """A fresh folder for one write; it counts only once the write has committed."""
+    return f"{version_path(path, version)}/part={uuid.uuid4().hex}"
+
+
 # ---------------------------------------------------------------- reading
 
 
@@ -91,8 +120,9 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame | None:
     v = current_version(spark, path)
     if v is None:
         return None
+    parts = _parts(spark, path, v)
     try:
-        return spark.read.schema(INDEX_SCHEMA).parquet(version_path(path, v))
+        return spark.read.schema(INDEX_SCHEMA).parquet(*parts).select(*INDEX_COLUMNS)
     except AnalysisException:
         return None
 
@@ -163,7 +193,6 @@ def append_rows(
     v = current_version(spark, path)
     if v is None:
         v = 0
-    target = version_path(path, v)
     done = 0
     for c in range(chunks):
         if stop_after is not None and done >= stop_after:
@@ -173,7 +202,7 @@ def append_rows(
             existing = read_rows(spark, path)
             if existing is not None:
                 part = part.join(existing.select("product_id"), "product_id", "left_anti")
-        _write(part, target, "append", max_rows_per_file)
+        _write(part, new_part_path(path, v), "overwrite", max_rows_per_file)
         done += 1
     return done
 
@@ -235,5 +264,5 @@ def refresh_index(spark: SparkSession, path: str, current: DataFrame, encoder: E
         )
         new_rows = kept.unionByName(embed_rows(changed, encoder, batch_size))
         next_v = v + 1
-    _write(new_rows, version_path(path, next_v), "overwrite", None)
+    _write(new_rows, new_part_path(path, next_v), "overwrite", None)
     return open_index(spark, path, encoder)

@@ -17,10 +17,7 @@ from vecsearch.operators.knn import knn_join
 from vecsearch.operators.search import batch_search, search
 from vecsearch.sources import tables
 
-# The free-text query answered by the single-search queries: the catalogue's most
-# requested search, and a multilingual phrase for the document collection.
-PRODUCT_QUERY = "accent chair"
-DOCUMENT_QUERY = "data privacy"
+from vecsearch.plans.reference_sql import DOCUMENT_QUERY, PRODUCT_QUERY
 
 
 def catalog_index(spark: SparkSession, folder: str, encoder=None) -> DataFrame:

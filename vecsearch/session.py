@@ -36,6 +36,17 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def ship_active() -> None:
+    """Ship the package to the active session's workers, if there is an active session.
+
+    A Python UDF records the session's Python files when the UDF column is created, so this
+    runs before every UDF is built.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
