@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 from vecsearch.plans import catalog, evaluation, indexing, search, tuning
 from vecsearch.plans.reference_sql import ORACLES
 
