@@ -29,10 +29,26 @@ DEFAULT_DIM = 384
 NORM_FLOOR = 1e-12
 
 _TOKEN_RE = None
-_CODE_CACHE: dict[int, dict[str, int]] = {}
 _CACHE_LIMIT = 2_000_000
 
 
+class _TokenCodes(dict):
+    """Token -> ``bucket * 2 + (sign < 0)``, computed on first sight and kept per worker."""
+
+    def __init__(self, dim: int):
+        super().__init__()
+        self.dim = dim
+
+    def __missing__(self, token: str) -> int:
+        b, s = token_code(token, self.dim)
+        code = b * 2 + (0 if s > 0 else 1)
+        self[token] = code
+        return code
+
+
+_CODE_CACHE: dict[int, _TokenCodes] = {}
+
+
 def _token_re():
     global _TOKEN_RE
     if _TOKEN_RE is None:
@@ -64,26 +80,21 @@ def hashing_matrix(texts: list, dim: int = DEFAULT_DIM) -> tuple[np.ndarray, np.
     tokens gives the zero row; a NULL text is flagged in the mask.
     """
     n = len(texts)
-    cache = _CODE_CACHE.setdefault(dim, {})
-    if len(cache) > _CACHE_LIMIT:
-        cache.clear()
+    cache = _CODE_CACHE.get(dim)
+    if cache is None or len(cache) > _CACHE_LIMIT:
+        cache = _CODE_CACHE[dim] = _TokenCodes(dim)
     null = np.zeros(n, dtype=bool)
     counts = np.zeros(n, dtype=np.int64)
     codes: list[int] = []
-    rx = _token_re()
+    findall = _token_re().findall
+    lookup = cache.__getitem__
     for i, t in enumerate(texts):
         if t is None:
             null[i] = True
             continue
-        toks = rx.findall(t.lower())
+        toks = findall(t.lower())
         counts[i] = len(toks)
-        for tok in toks:
-            c = cache.get(tok)
-            if c is None:
-                b, s = token_code(tok, dim)
-                c = b * 2 + (0 if s > 0 else 1)
-                cache[tok] = c
-            codes.append(c)
+        codes.extend(map(lookup, toks))
     mat = np.zeros((n, dim), dtype=np.float64)
     if codes:
         code_arr = np.asarray(codes, dtype=np.int64)
@@ -182,7 +193,11 @@ class Encoder:
         return embed(F.col(text) if isinstance(text, str) else text)
 
     def transform(self, df: DataFrame, text_col: str, out_col: str = "embedding", batch_size: int | None = None) -> DataFrame:
-        return df.withColumn(out_col, self.column(text_col, batch_size))
+        """Add the embedding of ``text_col``; an input with fewer partitions than cores (a
+        small file scans as one) is spread first, so the encoding runs on every core."""
+        from vecsearch.session import spread
+
+        return spread(df).withColumn(out_col, self.column(text_col, batch_size))
 
 
 class HashingEncoder(Encoder):

@@ -22,8 +22,16 @@ def label_score_col(label: str = "label"):
 
 
 def distinct_products(products: DataFrame) -> DataFrame:
-    """One row per product_id; delivered copies of a product are identical rows."""
-    return products.dropDuplicates(["product_id"])
+    """One row per product_id; delivered copies of a product are identical rows.
+
+    Hash-partitioned by product_id into the session's shuffle partitions (or one per core,
+    if more) and de-duplicated within each partition. The explicit count keeps the
+    following encoding and search steps, which are CPU-heavy per byte, spread over that
+    many tasks instead of being merged into a few by size.
+    """
+    spark = products.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return products.repartition(n, "product_id").dropDuplicates(["product_id"])
 
 
 def distinct_judgments(judgments: DataFrame) -> DataFrame:

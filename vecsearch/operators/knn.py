@@ -135,11 +135,9 @@ def _prepare_index(index: DataFrame, index_id: str, index_vec: str) -> DataFrame
 
 def _spread(df: DataFrame) -> DataFrame:
     """Give a small scan at least one partition per core, so the kernel runs in parallel."""
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    from vecsearch.session import spread
+
+    return spread(df)
 
 
 def _merge(cands: DataFrame, k: int, k_col_present: bool, qk: DataFrame | None, id_name: str, qid_name: str) -> DataFrame:
@@ -183,7 +181,9 @@ def knn_join(
     ship_package(spark)
     out_q = out_query_id or query_id
     out_n = out_index_id or index_id
-    q = _prepare_queries(queries, query_id, query_vec, k, k_col)
+    from vecsearch.session import materialize
+
+    q = materialize(_prepare_queries(queries, query_id, query_vec, k, k_col))
     idx = _prepare_index(index, index_id, index_vec)
     qk = q.select("qid", "qk") if k_col else None
 
@@ -220,7 +220,9 @@ def _broadcast_candidates(q: DataFrame, idx: DataFrame, exclude_self: bool) -> D
 def _blocked_candidates(q: DataFrame, idx: DataFrame, exclude_self: bool, n_q: int, block_rows: int) -> DataFrame:
     """Query blocks x index blocks, met in a cogroup; for query sets too big to broadcast."""
     n_qb = max(1, -(-n_q // block_rows))
-    n_ib = max(1, idx.rdd.getNumPartitions())
+    from vecsearch.session import planned_partitions
+
+    n_ib = max(1, planned_partitions(idx))
     qb = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(n_qb))).withColumn(
         "ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))
     )

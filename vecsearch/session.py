@@ -66,11 +66,46 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and read it from there (eager ``checkpoint``).
+
+    Used where a small derived table is read several times (a size check, a collect, a
+    join back), so its lineage runs once and survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/vecsearch/{name}/{uuid.uuid4().hex}"
 
 
+def planned_partitions(df) -> int:
+    """Partitions ``df`` will have, without running it.
+
+    A plan with a shuffle reports the shuffle's planned partition count; a plan without one
+    (a scan and narrow steps) reports its scan splits. Asking the RDD of a plan with a
+    shuffle would run the shuffle's map stage, so that is never done here.
+    """
+    plan = df._jdf.queryExecution().executedPlan()
+    if "Exchange" in plan.toString():
+        return int(plan.outputPartitioning().numPartitions())
+    return df.rdd.getNumPartitions()
+
+
+def spread(df):
+    """Round-robin ``df`` over the cores when it is planned on fewer partitions than cores
+    (a small file scans as one), so CPU-heavy Python steps run on every core."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if planned_partitions(df) < want:
+        return df.repartition(want)
+    return df
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
