@@ -8,9 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecsearch.operators import ivf
+from vecsearch.operators.knn import knn_join
 from vecsearch.plans import ann, search
 
 
+@pytest.fixture(autouse=True)
+def separate_partitions(spark):
+    """Keep small shuffles apart: merged into one partition they would hide keys that
+    hash differently on the two sides of a join of blocks."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.unset(key)
+
+
 def recall(approx, exact, qcol, ncol):
     ex = {}
     for r in exact.collect():
@@ -53,6 +64,13 @@ def test_full_probe_equals_exact(spark, sf001, tmp_dir):
     assert sorted(tuple(r) for r in full.collect()) == sorted(tuple(r) for r in exact.collect())
 
 
+def test_blocked_exact_search_equals_brute_force(spark, sf001):
+    emb = spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding")
+    names = dict(query_id="vec_id", index_id="vec_id", out_index_id="neighbor_id")
+    blocked = knn_join(emb, emb, 5, max_broadcast_bytes=0, block_rows=90, **names)
+    assert sorted(map(tuple, blocked.collect())) == sorted(map(tuple, knn_join(emb, emb, 5, **names).collect()))
+
+
 def test_centroid_conditions(spark, sf001, tmp_dir):
     cents = ann.vector_centroids(spark, sf001, path=tmp_dir)
     vecs = ann.supplied_product_vectors(spark, sf001).where(F.exists("embedding", lambda x: x != 0.0))

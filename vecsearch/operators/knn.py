@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecsearch.functions.encoders import from_list_array
@@ -218,11 +218,12 @@ def _broadcast_candidates(q: DataFrame, idx: DataFrame, exclude_self: bool) -> D
 
 
 def _blocked_candidates(q: DataFrame, idx: DataFrame, exclude_self: bool, n_q: int, block_rows: int) -> DataFrame:
-    """Query blocks x index blocks, met in a cogroup; for query sets too big to broadcast."""
-    n_qb = max(1, -(-n_q // block_rows))
-    from vecsearch.session import planned_partitions
+    """Query blocks x index blocks, met in a cogroup; for query sets too big to broadcast.
 
-    n_ib = max(1, planned_partitions(idx))
+    Both block counts follow from row counts, so a group holds about ``block_rows`` rows of
+    either side however the input is partitioned."""
+    n_qb = max(1, -(-n_q // block_rows))
+    n_ib = max(1, -(-idx.count() // block_rows))
     qb = q.withColumn("qb", F.pmod(F.xxhash64("qid"), F.lit(n_qb))).withColumn(
         "ib", F.explode(F.sequence(F.lit(0), F.lit(n_ib - 1)))
     )
@@ -232,6 +233,12 @@ def _blocked_candidates(q: DataFrame, idx: DataFrame, exclude_self: bool, n_q: i
     return block_topk(qb, ib, ["qb", "ib"], exclude_self)
 
 
+def block_keys(keys: list[str]) -> list[Column]:
+    """Block columns as BIGINT. Both sides of a cogroup must hash their keys as one type:
+    equal numbers of different types land in different partitions and never meet."""
+    return [F.col(c).cast("bigint").alias(c) for c in keys]
+
+
 def block_topk(q: DataFrame, idx: DataFrame, keys: list[str], exclude_self: bool = False) -> DataFrame:
     """Top-k candidates of each group of queries against the index rows of the same group.
 
@@ -253,6 +260,6 @@ def block_topk(q: DataFrame, idx: DataFrame, keys: list[str], exclude_self: bool
                              "score": pa.array([], pa.float64()), "tie": pa.array([], pa.int64())})
         return pa.Table.from_batches(out)
 
-    left = q.select(*keys, "qid", "qvec", "qk")
-    right = idx.select(*keys, "nid", "nvec")
+    left = q.select(*block_keys(keys), "qid", "qvec", "qk")
+    right = idx.select(*block_keys(keys), "nid", "nvec")
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(kernel, CANDIDATE_SCHEMA)
