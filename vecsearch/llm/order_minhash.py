@@ -75,7 +75,7 @@ def with_next_row(df: DataFrame, id_col: str, columns: dict[str, str], bucket_ro
     ids = df.select(F.col(id_col).cast("double").alias("at"))
     n = max(1, ids.count() // bucket_rows)
     cuts = sorted(set(ids.where("at IS NOT NULL").approxQuantile("at", [i / n for i in range(1, n)], 0.2 / n))) if n > 1 else []
-    splits = [-float("inf"), *(c for c in cuts), float("inf")]
+    splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     lowest = -float(2**63)
     dealt = Bucketizer(splits=splits, inputCol="next_at", outputCol="next_range").transform(
         df.withColumn("next_at", F.coalesce(F.col(id_col).cast("double"), F.lit(lowest))))
