@@ -87,7 +87,8 @@ def with_next_row(df: DataFrame, id_col: str, columns: dict[str, str], bucket_ro
     dealt = dealt.join(F.broadcast(above), F.col(id_col).eqNullSafe(F.col("next_head")), "left")
     own, end = (F.struct(F.col(c).alias("range"), F.lit(x).alias("end")) for c, x in (("next_range", 0), ("next_end", 1)))
     dealt = dealt.withColumn("next_in", F.explode(F.when(F.col("next_end").isNull(), F.array(own)).otherwise(F.array(own, end))))
-    order = Window.partitionBy("next_in.range").orderBy("next_in.end", F.desc_nulls_last(id_col), *columns.values())
-    for new, old in columns.items():
-        dealt = dealt.withColumn(new, F.lead(old).over(order))
-    return dealt.where("next_in.end = 0").drop("next_at", "next_range", "next_head", "next_end", "next_in")
+    # Plain columns, both windows at once: else each would shuffle the texts for itself.
+    dealt = dealt.select(*df.columns, F.col("next_in.range").alias("next_range"), F.col("next_in.end").alias("next_end"))
+    order = Window.partitionBy("next_range").orderBy("next_end", F.desc_nulls_last(id_col), *columns.values())
+    leads = [F.lead(old).over(order).alias(new) for new, old in columns.items()]
+    return dealt.select("*", *leads).where("next_end = 0").drop("next_range", "next_end")
