@@ -26,7 +26,7 @@ from vecsearch.session import ship_package
 
 GRADES = 3
 KEEP_GRADE = 2
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 6_000
 FEATURE_BITS = 18
 MIN_DOCUMENTS = 4
 WORD = re.compile(r"(\W*)(.*?)(\W*)\Z", re.S)

@@ -63,7 +63,10 @@ def compare_sorted(entries: DataFrame, places: list[str], name: str, place: list
     """Sort ``entries`` by their keys over all tasks and add ``repeats`` and ``open`` (see
     ``neighbour_states``); entries with neither are dropped. ``places`` tell entries apart."""
     spark = entries.sparkSession
-    entries = entries.select(*KEYS, "known", *places)
+    # Written first: choosing splitters reads a sample, which would compute all entries twice.
+    path = scratch_dir(spark, f"{name}-entries")
+    entries.select(*KEYS, "known", *places).write.parquet(path)
+    entries = spark.read.parquet(path)
     dealt = entries.repartitionByRange(*KEYS, *places).sortWithinPartitions(*KEYS, *places)
     names = [*entries.columns, "repeats", "open", "range", "end"]
 

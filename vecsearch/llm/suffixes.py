@@ -11,7 +11,7 @@ import numpy as np
 
 GRAM = 64
 BASES = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-CHUNK = 1 << 22
+CHUNK = 1 << 18
 _POWERS: list[np.ndarray] = []
 
 
@@ -36,9 +36,16 @@ class Hashes:
     def __init__(self, text: np.ndarray):
         self.text = text
         power = _powers(len(text) + 1)
-        self.sums = [np.r_[np.uint64(0), np.cumsum((text + np.uint64(1)) * power[i][:len(text)], dtype=np.uint64)] for i in (0, 1)]
+        values = text.astype(np.uint64) + np.uint64(1)
+        self.sums = [np.zeros(len(text) + 1, np.uint64) for _ in BASES]
+        for i, sums in enumerate(self.sums):
+            np.cumsum(values * power[i][:len(text)], out=sums[1:])
         self.inverse = power[2:]
 
+    def rolling(self, size: int, base: int) -> np.ndarray:
+        """Hash of every substring of ``size`` bytes, by start."""
+        return mix((self.sums[base][size:] - self.sums[base][:-size]) * self.inverse[base][:len(self.text) - size + 1])
+
     def of(self, start: np.ndarray, size, base: int) -> np.ndarray:
         return mix((self.sums[base][start + size] - self.sums[base][start]) * self.inverse[base][start])
 
@@ -58,7 +65,7 @@ def anchored_runs(text: bytes, length: int):
     data = np.frombuffer(text, np.uint8)
     for lo in range(0, len(data) - length + 1, CHUNK):
         hashes = Hashes(data[lo:lo + CHUNK + length - 1])
-        grams = hashes.of(np.arange(len(hashes.text) - GRAM + 1), GRAM, 0)
+        grams = hashes.rolling(GRAM, 0)
         # the place in the low bits makes the leftmost of equal grams the lowest
         placed = grams >> np.uint64(24) << np.uint64(24) | np.arange(len(grams), dtype=np.uint64)
         anchor = (window_minima(placed, length - GRAM + 1) & np.uint64((1 << 24) - 1)).astype(np.int64)
