@@ -117,11 +117,11 @@ def run_entries(docs: DataFrame, length: int) -> DataFrame:
     """One entry per run of suffixes with one anchor; ``first, count, anchor`` are its place."""
     def kernel(batches):
         for batch in batches:
-            for id_, row, text in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2)):
-                for first, count, anchor, outer, inner, inner2 in anchored_runs((text.as_py() or "").encode(), length):
-                    n = len(first)
-                    yield _frame({"outer": outer, "inner": inner, "inner2": inner2, "known": np.zeros(n, bool),
-                                  "id": pa.array([id_.as_py()] * n, id_.type), "row": np.full(n, row), "first": first, "count": count, "anchor": anchor})
+            texts = [t.encode() for t in batch.column(2).to_pylist()]
+            for text, first, count, anchor, outer, inner, inner2 in anchored_runs(texts, length):
+                own = pa.array(text)
+                yield _frame({"outer": outer, "inner": inner, "inner2": inner2, "known": np.zeros(len(text), bool), "id": batch.column(0).take(own),
+                              "row": batch.column(1).take(own), "first": first, "count": count, "anchor": anchor})
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(_gathered(kernel), f"{KEY_SCHEMA}, id {kind}, row BIGINT, first BIGINT, count BIGINT, anchor BIGINT")
@@ -167,20 +167,27 @@ def block_entries(parts: DataFrame, length: int) -> DataFrame:
     """Entries of ``BLOCK`` suffixes, counted from the anchor so that equal text gives equal
     blocks. Outer key: the bytes all of them share; inner key: the bytes any of them has."""
     def kernel(batches):
-        for batch in batches:
-            c = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in ("first", "count", "anchor", "known", "base", "size", "row")}
-            for i, part in enumerate(batch.column("part")):
-                hashes = Hashes(np.frombuffer(part.as_py(), np.uint8))
-                first, last, anchor = c["first"][i], c["first"][i] + c["count"][i] - 1, c["anchor"][i]
-                top = anchor - np.arange((anchor - last) // BLOCK, (anchor - first) // BLOCK + 1) * BLOCK  # a block's last start
-                lo, hi = np.maximum(top - BLOCK + 1, 0), np.minimum(top + length, c["size"][i])
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                c = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in ("first", "count", "anchor", "known", "base", "size")}
+                texts = [p.as_py() for p in batch.column("part")]
+                hashes = Hashes(np.frombuffer(b"".join(texts), np.uint8))
+                sizes = np.array(list(map(len, texts)))
+                last = c["first"] + c["count"] - 1
+                lowest = (c["anchor"] - last) // BLOCK
+                blocks = (c["anchor"] - c["first"]) // BLOCK - lowest + 1
+                own = np.repeat(np.arange(len(texts)), blocks)
+                nth = np.arange(len(own)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+                first, last, move = c["first"][own], last[own], (np.cumsum(sizes) - sizes - c["base"])[own]
+                top = c["anchor"][own] - (lowest[own] + nth) * BLOCK  # a block's last start
+                lo, hi = np.maximum(top - BLOCK + 1, 0), np.minimum(top + length, c["size"][own])
                 clipped = ((lo - top + BLOCK - 1) * 64 + top + length - hi).astype(np.uint64)
-                inner = [mix(hashes.of(lo - c["base"][i], hi - lo, j) + clipped).view(np.int64) for j in (0, 1)]
-                n = len(top)
+                inner = [mix(hashes.of(lo + move, hi - lo, j) + clipped).view(np.int64) for j in (0, 1)]
                 inside = (lo >= first) & (hi <= last + length)
-                yield _frame({"outer": hashes.of(top - c["base"][i], length - BLOCK + 1, 0).view(np.int64), "inner": inner[0], "inner2": inner[1],
-                              "known": inside & c["known"][i], "id": pa.array([batch.column("id")[i].as_py()] * n, batch.column("id").type),
-                              "row": np.full(n, c["row"][i]), "first": np.full(n, first), "lo": lo, "hi": hi})
+                yield _frame({"outer": hashes.of(top + move, length - BLOCK + 1, 0).view(np.int64), "inner": inner[0], "inner2": inner[1],
+                              "known": inside & c["known"][own], "id": batch.column("id").take(pa.array(own)),
+                              "row": batch.column("row").take(pa.array(own)), "first": first, "lo": lo, "hi": hi})
 
     kind = parts.schema["id"].dataType.simpleString()
     return parts.mapInArrow(_gathered(kernel), f"{KEY_SCHEMA}, id {kind}, row BIGINT, first BIGINT, lo BIGINT, hi BIGINT")

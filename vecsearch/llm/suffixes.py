@@ -59,17 +59,43 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
 
 
-def anchored_runs(text: bytes, length: int):
-    """Runs of window starts with one anchor, as arrays ``(first start, number of starts, anchor's
-    place, anchor's hash, two hashes of all the run's bytes)``. Long texts go in chunks."""
-    data = np.frombuffer(text, np.uint8)
-    for lo in range(0, len(data) - length + 1, CHUNK):
-        hashes = Hashes(data[lo:lo + CHUNK + length - 1])
+def gathered(texts: list[bytes], length: int):
+    """Stretches of the texts joined to arrays of about ``CHUNK`` bytes, for few NumPy calls:
+    ``(bytes, text of each stretch, its place in the text, its size)``. Stretches of one text
+    overlap so that each window is whole in exactly one; shorter texts are left out."""
+    held, size = [], 0
+    for i, text in enumerate(texts):
+        for lo in range(0, len(text) - length + 1, CHUNK):
+            held.append((text[lo:lo + CHUNK + length - 1], i, lo))
+            size += len(held[-1][0])
+            if size >= CHUNK:
+                yield _joined(held)
+                held, size = [], 0
+    if held:
+        yield _joined(held)
+
+
+def _joined(held):
+    parts, text, lo = zip(*held)
+    return np.frombuffer(b"".join(parts), np.uint8), np.array(text), np.array(lo), np.array(list(map(len, parts)))
+
+
+def anchored_runs(texts: list[bytes], length: int):
+    """Runs of window starts with one anchor, as arrays ``(text, first start, number of starts,
+    anchor's place, anchor's hash, two hashes of all the run's bytes)``."""
+    for data, text, lo, size in gathered(texts, length):
+        hashes = Hashes(data)
         grams = hashes.rolling(GRAM, 0)
         # the place in the low bits makes the leftmost of equal grams the lowest
         placed = grams >> np.uint64(24) << np.uint64(24) | np.arange(len(grams), dtype=np.uint64)
         anchor = (window_minima(placed, length - GRAM + 1) & np.uint64((1 << 24) - 1)).astype(np.int64)
-        first = np.r_[0, np.flatnonzero(np.diff(anchor)) + 1]
-        count = np.diff(np.r_[first, len(anchor)])
-        at, size = anchor[first], count + length - 1
-        yield (first + lo, count, at + lo, grams[at].view(np.int64), *(hashes.of(first, size, i).view(np.int64) for i in (0, 1)))
+        offset = np.cumsum(size) - size
+        stretch = np.repeat(np.arange(len(size)), size)[:len(anchor)]
+        start = np.flatnonzero(np.arange(len(anchor)) <= (offset + size - length)[stretch])  # not across two stretches
+        anchor, stretch = anchor[start], stretch[start]
+        turn = np.r_[0, np.flatnonzero((np.diff(anchor) != 0) | (np.diff(stretch) != 0)) + 1]
+        count = np.diff(np.r_[turn, len(anchor)])
+        first, at, own = start[turn], anchor[turn], stretch[turn]
+        move = (lo - offset)[own]
+        yield (text[own], first + move, count, at + move, grams[at].view(np.int64),
+               *(hashes.of(first, count + length - 1, i).view(np.int64) for i in (0, 1)))
