@@ -327,12 +327,13 @@ def embed_distinct(df: DataFrame, text_col: str, encoder: Encoder, out_col: str
 def save_encoder(spark: SparkSession, encoder: Encoder, path: str) -> None:
     """Save an encoder's description (and weights, for a tuned one) under ``path``."""
     meta = {"kind": encoder.kind, "fingerprint": encoder.fingerprint(), "config": json.dumps(encoder.config())}
-    spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
     if isinstance(encoder, TunedEncoder):
         save_encoder(spark, encoder.base, f"{path}/base")
         rows = [(i, [float(x) for x in encoder.weights[i]]) for i in range(encoder.weights.shape[0])]
         schema = "row INT, weights ARRAY<DOUBLE>"
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{path}/weights")
+    # Last, so that a saved description means a complete encoder.
+    spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
 
 
 def read_fingerprint(spark: SparkSession, path: str) -> str:

@@ -163,7 +163,7 @@ def _write(rows: DataFrame, target: str, mode: str, max_rows_per_file: int | Non
 
 
 def _ensure_meta(spark: SparkSession, path: str, encoder: Encoder) -> None:
-    if path_exists(spark, f"{path}/encoder/meta"):
+    if path_exists(spark, f"{path}/encoder/meta/_SUCCESS"):
         check_encoder(spark, path, encoder)
     else:
         save_encoder(spark, encoder, f"{path}/encoder")
