@@ -71,6 +71,12 @@ def test_blocked_exact_search_equals_brute_force(spark, sf001):
     assert sorted(map(tuple, blocked.collect())) == sorted(map(tuple, knn_join(emb, emb, 5, **names).collect()))
 
 
+def test_fewer_different_vectors_than_cells(spark):
+    vecs = spark.createDataFrame([([float(i % 2), 1.0],) for i in range(12)], "embedding ARRAY<FLOAT>")
+    rows = ivf.fit_centroids(vecs, 4).collect()
+    assert sorted(r.members for r in rows) == [0, 0, 6, 6]
+
+
 def test_centroid_conditions(spark, sf001, tmp_dir):
     cents = ann.vector_centroids(spark, sf001, path=tmp_dir)
     vecs = ann.supplied_product_vectors(spark, sf001).where(F.exists("embedding", lambda x: x != 0.0))

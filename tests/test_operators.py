@@ -9,15 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vecsearch.functions.encoders import HashingEncoder, ModelEncoder, hashing_matrix, token_code, tokenize
+from vecsearch.functions.encoders import HashingEncoder, ModelEncoder, SuppliedVectors, hashing_matrix, load_encoder, save_encoder, token_code, tokenize
 from vecsearch.operators import catalog as C
 from vecsearch.operators import evaluation as E
 from vecsearch.operators import index as I
 from vecsearch.operators.knn import knn_join
 from vecsearch.operators.search import search
 from vecsearch.operators.training import CosineTuner, assign_batches, cosine_gradient
+from vecsearch.sources import tables
 from vecsearch.sources.tables import PRODUCT_COLUMNS
-from vecsearch.sources.tsv import read_tsv
+from vecsearch.sources.tsv import read_products_tsv, read_tsv
 
 # The lookup encoder below is defined in this module; ship it to workers by value.
 from pyspark import cloudpickle
@@ -114,7 +115,7 @@ def test_judged_pairs_and_metrics_on_the_hand_catalogue(spark, catalogue):
     products, queries, judgments = catalogue
     pairs = C.judged_pairs(judgments, queries, products)
     assert sorted(r.id for r in pairs.collect()) == [100, 101, 102, 103, 104]
-    scored = E.with_cosine(E.pair_vectors(C.usable_pairs(pairs), LOOKUP))
+    scored = E.with_cosine(E.judged_vectors(judgments, queries, products, LOOKUP))
     cos = {r.id: r.cosine for r in scored.collect()}
     assert cos == pytest.approx({100: 1.0, 101: 0.6, 102: 0.0, 103: 0.8, 104: 1.0})
     m = E.evaluate(scored, with_loss=True).first()
@@ -282,10 +283,36 @@ def test_cosine_gradient_matches_finite_differences():
 def test_tuner_lowers_held_out_loss(spark, sf001):
     from vecsearch.plans.evaluation import pairs_of
 
-    pairs = C.usable_pairs(pairs_of(spark, sf001))
-    train = pairs.where(F.col("query_id") % 5 != 0)
-    hold = pairs.where(F.col("query_id") % 5 == 0)
+    train = C.usable_pairs(pairs_of(spark, sf001)).where(F.col("query_id") % 5 != 0)
     tuned = CosineTuner(seed=1).fit(train, HashingEncoder())
-    base_loss = E.cosine_loss(E.with_cosine(E.pair_vectors(hold, HashingEncoder()))).first().loss
-    tuned_loss = E.cosine_loss(E.with_cosine(E.pair_vectors(hold, tuned))).first().loss
+    held = tables.judgments(spark, sf001).where(F.col("query_id") % 5 == 0), tables.queries(spark, sf001), tables.products(spark, sf001)
+    base_loss, tuned_loss = (E.cosine_loss(E.with_cosine(E.judged_vectors(*held, e))).first().loss for e in (HashingEncoder(), tuned))
     assert tuned_loss < base_loss
+
+
+def test_encoding_after_a_shuffle_adds_no_other(spark, catalogue):
+    texts = C.product_texts(catalogue[0])
+    count = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    assert count(HashingEncoder().transform(texts, "product_text")) == count(texts)
+
+
+def test_saved_models_reopen_with_any_encoder(spark, catalogue, tmp_dir):
+    from vecsearch.plans.indexing import save_model
+
+    I.create_or_append(spark, f"{tmp_dir}/index", catalogue[0], LOOKUP)
+    save_model(spark, f"{tmp_dir}/index", f"{tmp_dir}/model")
+    reopened = load_encoder(spark, f"{tmp_dir}/model/encoder")
+    stored = I.open_index(spark, f"{tmp_dir}/model", reopened)
+    assert [r.product_id for r in search(spark, stored, reopened, "desk", 2).orderBy("rank").collect()] == [1, 2]
+    supplied = SuppliedVectors(spark.createDataFrame([(1, [0.0, 1.0]), (2, None)], "product_id BIGINT, embedding ARRAY<FLOAT>"), "product_id", dim=2)
+    save_encoder(spark, supplied, f"{tmp_dir}/supplied")
+    assert [tuple(r) for r in load_encoder(spark, f"{tmp_dir}/supplied").usable().collect()] == [(1, [0.0, 1.0])]
+
+
+def test_products_file_binds_columns_by_position(spark, tmp_dir):
+    # A made-up file: quoted tab and newline, doubled quotes, an empty field, a short record and a bad number.
+    lines = "\t".join(f"h{i}" for i in range(len(PRODUCT_COLUMNS))) + '\n1\tdesk\tDesks\tHome / Desks\t"a ""wide""\tdesk\nof oak"\t\t4\t4.5\tmany\n2\tlamp\n'
+    with open(f"{tmp_dir}/products.tsv", "w") as f:
+        f.write(lines)
+    got = sorted(map(tuple, read_products_tsv(spark, f"{tmp_dir}/products.tsv").collect()))
+    assert got == [(1, "desk", "Desks", "Home / Desks", 'a "wide"\tdesk\nof oak', None, 4.0, 4.5, None), (2, "lamp", *[None] * 7)]

@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -313,25 +314,20 @@ class SuppliedVectors:
         return joined.drop("__vkey")
 
 
-def embed_distinct(df: DataFrame, text_col: str, encoder: Encoder, out_col: str = "embedding") -> DataFrame:
-    """Embed each distinct text once and join the vectors back.
-
-    Worth it where texts repeat heavily (judged pairs, request logs): the encoder runs on
-    the distinct texts only and the join carries the vectors back.
-    """
-    texts = df.select(F.col(text_col).alias("__text")).where(F.col("__text").isNotNull()).distinct()
-    vecs = encoder.transform(texts, "__text", out_col)
-    return df.join(vecs, df[text_col].eqNullSafe(vecs["__text"]), "left").drop("__text")
-
-
-def save_encoder(spark: SparkSession, encoder: Encoder, path: str) -> None:
-    """Save an encoder's description (and weights, for a tuned one) under ``path``."""
+def save_encoder(spark: SparkSession, encoder: Encoder | SuppliedVectors, path: str) -> None:
+    """Save an encoder under ``path``: its description with the weights of a tuned one, the
+    pickled factory of a model, or the vectors of a supplied one."""
     meta = {"kind": encoder.kind, "fingerprint": encoder.fingerprint(), "config": json.dumps(encoder.config())}
     if isinstance(encoder, TunedEncoder):
         save_encoder(spark, encoder.base, f"{path}/base")
         rows = [(i, [float(x) for x in encoder.weights[i]]) for i in range(encoder.weights.shape[0])]
         schema = "row INT, weights ARRAY<DOUBLE>"
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{path}/weights")
+    elif isinstance(encoder, ModelEncoder):
+        factory = bytearray(cloudpickle.dumps(encoder.factory))
+        spark.createDataFrame([(factory,)], "factory BINARY").write.mode("overwrite").parquet(f"{path}/model")
+    elif isinstance(encoder, SuppliedVectors):
+        encoder.usable().write.mode("overwrite").parquet(f"{path}/vectors")
     # Last, so that a saved description means a complete encoder.
     spark.createDataFrame([meta]).coalesce(1).write.mode("overwrite").json(f"{path}/meta")
 
@@ -340,18 +336,25 @@ def read_fingerprint(spark: SparkSession, path: str) -> str:
     return spark.read.json(f"{path}/meta").first()["fingerprint"]
 
 
-def load_encoder(spark: SparkSession, path: str) -> Encoder:
-    """Reopen an encoder saved by ``save_encoder`` and check its fingerprint."""
+def load_encoder(spark: SparkSession, path: str) -> Encoder | SuppliedVectors:
+    """Reopen an encoder saved by ``save_encoder`` and check its fingerprint. A model's factory
+    is unpickled, which runs code: open only models from a source you trust."""
     meta = spark.read.json(f"{path}/meta").first()
     cfg = json.loads(meta["config"])
     if meta["kind"] == "hashing":
-        enc: Encoder = HashingEncoder(int(cfg["dim"]))
+        enc: Encoder | SuppliedVectors = HashingEncoder(int(cfg["dim"]))
     elif meta["kind"] == "tuned":
         base = load_encoder(spark, f"{path}/base")
         rows = spark.read.parquet(f"{path}/weights").orderBy("row").collect()
         enc = TunedEncoder(base, np.array([r["weights"] for r in rows], dtype=np.float64))
+    elif meta["kind"] == "model":
+        factory = cloudpickle.loads(bytes(spark.read.parquet(f"{path}/model").first()["factory"]))
+        enc = ModelEncoder(factory, cfg["name"], cfg["dim"], cfg["normalize"])
+    elif meta["kind"] == "supplied":
+        vectors = spark.read.parquet(f"{path}/vectors")
+        enc = SuppliedVectors(vectors, vectors.columns[0], cfg["dim"], name=cfg["name"])
     else:
-        raise ValueError(f"cannot reopen an encoder of kind {meta['kind']!r}; pass it in directly")
+        raise ValueError(f"unknown kind of encoder: {meta['kind']!r}")
     if enc.fingerprint() != meta["fingerprint"]:
         raise ValueError("saved encoder does not match its fingerprint")
     return enc

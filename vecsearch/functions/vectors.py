@@ -1,8 +1,6 @@
 """Vector functions over ``ARRAY<FLOAT>`` columns, computed in doubles.
 
-The Arrow UDFs (``pair_cosine``, ``pair_sq_l2``) handle many rows at once with NumPy and
-are what the jobs use on large pair tables. ``cosine_expr`` and ``sq_l2_expr`` are the same
-formulas as JVM higher-order functions, for small tables and for checking the UDFs.
+``pair_cosine`` and ``pair_sq_l2`` are Arrow UDFs that handle many rows at once with NumPy.
 """
 
 from __future__ import annotations
@@ -75,31 +73,3 @@ def pair_sq_l2(a: Column | str, b: Column | str) -> Column:
         return _sq_l2_batch(x, y)
 
     return sq_l2(_c(a), _c(b))
-
-
-def dot_expr(a: Column | str, b: Column | str) -> Column:
-    return F.aggregate(
-        F.zip_with(_c(a), _c(b), lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda acc, v: acc + v
-    )
-
-
-def sq_l2_expr(a: Column | str, b: Column | str) -> Column:
-    """Squared L2 distance as a JVM expression; fails on arrays of unequal length."""
-    a, b = _c(a), _c(b)
-    checked = F.when(F.size(a) == F.size(b), F.lit(True)).otherwise(F.raise_error(F.lit("vectors of unequal length")))
-    total = F.aggregate(
-        F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double"))),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
-    return F.when(checked, total)
-
-
-def cosine_expr(a: Column | str, b: Column | str) -> Column:
-    na = F.greatest(F.sqrt(dot_expr(a, a)), F.lit(NORM_FLOOR))
-    nb = F.greatest(F.sqrt(dot_expr(b, b)), F.lit(NORM_FLOOR))
-    return dot_expr(a, b) / (na * nb)
-
-
-def is_zero_vector(v: Column | str) -> Column:
-    return F.forall(_c(v), lambda x: x == 0.0)

@@ -1,9 +1,9 @@
 """Agreement of an encoder with the relevance grades: mean cosine, Pearson correlation and
 cosine loss over judged pairs, overall or per group, plus a metrics history table.
 
-Each distinct text is embedded once and the vectors are joined back to the pairs; the
-cosine is an Arrow UDF and the metrics are one aggregate (grouped or global), so the whole
-evaluation is a few joins and a single pass with partial aggregation.
+Every query and every product is embedded once and its vector joined to the judgments by
+id, so judgments carry ids and grades, never texts. The cosine is an Arrow UDF and the
+metrics are one aggregate (grouped or global) with partial aggregation.
 """
 
 from __future__ import annotations
@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 
 from vecsearch.functions.encoders import Encoder, SuppliedVectors
 from vecsearch.functions.vectors import pair_cosine, pair_sq_l2
+from vecsearch.operators.catalog import graded_judgments, product_texts
 from vecsearch.session import ship_package
 
 
-def pair_vectors(pairs: DataFrame, encoder: Encoder) -> DataFrame:
-    """Pairs with ``qvec = E(query)`` and ``pvec = E(product_text)``, each text embedded once."""
-    ship_package(pairs.sparkSession)
-    qt = pairs.select(F.col("query").alias("__qt")).where(F.col("__qt").isNotNull()).distinct()
-    qv = encoder.transform(qt, "__qt", "qvec")
-    pt = pairs.select(F.col("product_text").alias("__pt")).where(F.col("__pt").isNotNull()).distinct()
-    pv = encoder.transform(pt, "__pt", "pvec")
+def judged_vectors(judgments: DataFrame, queries: DataFrame, products: DataFrame, encoder: Encoder) -> DataFrame:
+    """``(id, query_id, query_class, product_id, score, qvec, pvec)`` of every judged pair whose
+    query and product both have a text; ``score`` is the grade."""
+    ship_package(judgments.sparkSession)
+    q = queries.select("query_id", "query_class", "query").where(F.col("query").isNotNull())
+    p = product_texts(products).select("product_id", "product_text").where(F.col("product_text").isNotNull())
+    graded = graded_judgments(judgments).select("id", "query_id", "product_id", F.col("label_score").alias("score"))
     return (
-        pairs.join(qv, pairs["query"] == qv["__qt"], "inner")
-        .join(pv, F.col("product_text") == pv["__pt"], "inner")
-        .drop("__qt", "__pt")
+        graded.join(encoder.transform(q, "query", "qvec").drop("query"), "query_id")
+        .join(encoder.transform(p, "product_text", "pvec").drop("product_text"), "product_id")
     )
 
 

@@ -21,8 +21,8 @@ def pairs_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pair_cosine_table(spark: SparkSession, folder: str, encoder: Encoder | None = None) -> DataFrame:
-    pairs = C.usable_pairs(pairs_of(spark, folder))
-    return E.with_cosine(E.pair_vectors(pairs, encoder or HashingEncoder()))
+    return E.with_cosine(E.judged_vectors(tables.judgments(spark, folder), tables.queries(spark, folder),
+                                          tables.products(spark, folder), encoder or HashingEncoder()))
 
 
 def pair_cosines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecsearch.functions.encoders import HashingEncoder, SuppliedVectors
-from vecsearch.operators.catalog import judged_pairs, usable_pairs, distinct_products, with_product_text
-from vecsearch.operators.evaluation import pair_vectors, with_distance
+from vecsearch.operators.catalog import distinct_products, with_product_text
+from vecsearch.operators.evaluation import judged_vectors, with_distance
 from vecsearch.operators.index import index_rows
 from vecsearch.operators.knn import knn_join
 from vecsearch.operators.search import batch_search, search
@@ -86,8 +86,8 @@ def query_embedding(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Search distance between the query and product text of every judged pair."""
-    pairs = usable_pairs(judged_pairs(tables.judgments(spark, folder), tables.queries(spark, folder), tables.products(spark, folder)))
-    return with_distance(pair_vectors(pairs, HashingEncoder())).select("id", "query_id", "product_id", "distance")
+    pairs = judged_vectors(tables.judgments(spark, folder), tables.queries(spark, folder), tables.products(spark, folder), HashingEncoder())
+    return with_distance(pairs).select("id", "query_id", "product_id", "distance")
 
 
 def supplied_products(spark: SparkSession, folder: str) -> SuppliedVectors:

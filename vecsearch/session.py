@@ -84,26 +84,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/vecsearch/{name}/{uuid.uuid4().hex}"
 
 
-def planned_partitions(df) -> int:
-    """Partitions ``df`` will have, without running it.
-
-    A plan with a shuffle reports the shuffle's planned partition count; a plan without one
-    (a scan and narrow steps) reports its scan splits. Asking the RDD of a plan with a
-    shuffle would run the shuffle's map stage, so that is never done here.
-    """
-    plan = df._jdf.queryExecution().executedPlan()
-    if "Exchange" in plan.toString():
-        return int(plan.outputPartitioning().numPartitions())
-    return df.rdd.getNumPartitions()
-
-
 def spread(df):
-    """Round-robin ``df`` over the cores when it is planned on fewer partitions than cores
-    (a small file scans as one), so CPU-heavy Python steps run on every core."""
+    """Round-robin a plain scan over the cores when it has fewer splits than cores (a small
+    file scans as one), so CPU-heavy Python steps run on every core. A plan that already
+    shuffles keeps its partitions."""
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     want = df.sparkSession.sparkContext.defaultParallelism
-    if planned_partitions(df) < want:
-        return df.repartition(want)
-    return df
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
 def _fs(spark: SparkSession, path: str):
