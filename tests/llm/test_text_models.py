@@ -19,6 +19,16 @@ def test_page_text(spark):
     assert got == {1: ("u", want, len(want)), 2: (None, "", 0), 3: ("u", "", 0), 4: ("u", "", 0), 5: ("u", "", 0)}
 
 
+def test_long_box_does_not_cut_the_article():
+    # Made-up pages: a box that outweighs the text before it, after it or both.
+    box = "<aside class='related'><svg>" + "<path d='m0 0'/>" * 200 + "</svg><ul>" + "<li><a href='/x'>Another story to read today</a></li>" * 60 + "</ul></aside>"
+    lead, long, end = "<h1>Boats</h1><p>A short lead.</p>", "<p>" + "The harbour was quiet. " * 30 + "</p>", "<p>A short end.</p>"
+    weights = html_text.fit_weights(html_text.LABELLED_PAGES)
+    for parts in ((lead, long), (long, end), (lead, end), (lead, long, end)):
+        page = "<body><nav><a href='/'>Menu</a></nav><article>{}</article><footer>Paper</footer></body>"
+        assert html_text.main_text(page.format(box.join(parts)), weights) == html_text.main_text(page.format("".join(parts)), weights) != ""
+
+
 def test_weights_generalise_to_a_page_left_out():
     pages = html_text.LABELLED_PAGES
     for i in (0, 2, 4):

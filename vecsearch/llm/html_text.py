@@ -3,7 +3,8 @@
 A page is read as a sequence of words and tags. Words score by the elements they stand in,
 tags cost a little; both weights are learnt from labelled pages. One linear scan finds the
 contiguous stretch with the largest sum, which is the article; words inside it that score
-below zero (an advert between two paragraphs) are left out.
+below zero (an advert between two paragraphs) are left out. Such a gap costs nothing where an
+element around it scores above zero, so that a long one does not cut the article in two.
 
 A null page gives an empty text, and so does one without any main text. Every page is read
 whole, unclosed and cut-off markup included.
@@ -12,6 +13,7 @@ whole, unclosed and cut-off markup included.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from html import unescape
 
 import numpy as np
@@ -34,17 +36,19 @@ CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 
 
-def read_page(html: str):
-    """``(text runs, tags)`` in page order: runs are ``(position, block, text, features, marks)``,
-    tags ``(position, name)``. Features name the elements around the run."""
+def read_page(html: str, score: Callable[[frozenset], float] = lambda features: 0.0):
+    """``(text runs, tags)`` in page order: runs are ``(position, block, text, features, marks, gap)``,
+    tags ``(position, name, gap)``. Features name the elements around the run. A gap is unseen or does
+    not score above zero, but stands in an element that does."""
     runs, tags = [], []
-    stack: list[tuple[str, frozenset, frozenset]] = [("", frozenset(), frozenset())]
+    # Name, features, marks, whether this or an outer element scores above zero, whether it is a gap.
+    stack: list[tuple[str, frozenset, frozenset, bool, bool]] = [("", frozenset(), frozenset(), False, False)]
     block = position = at = 0
 
     def text(part: str) -> None:
         nonlocal position
         if part and "!" not in stack[-1][1]:
-            runs.append((position, block, unescape(part), stack[-1][1], stack[-1][2]))
+            runs.append((position, block, unescape(part), stack[-1][1], stack[-1][2], stack[-1][4]))
             position += 1
 
     while found := MARKUP.search(html, at):
@@ -58,7 +62,7 @@ def read_page(html: str):
             block += 1
         elif name in ("br", "td", "th"):
             text(" ")
-        tags.append((position, name))
+        tags.append((position, name, stack[-1][4]))
         position += 1
         if closing:
             for i in range(len(stack) - 1, 0, -1):
@@ -82,7 +86,9 @@ def read_page(html: str):
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(html, at)
             at = end.start() if end else len(html)
-        stack.append((name, stack[-1][1] | own, stack[-1][2] | marks))
+        features = stack[-1][1] | own
+        good = "!" not in features and score(features) > 0
+        stack.append((name, features, stack[-1][2] | marks, good or stack[-1][3], stack[-1][3] and not good))
     text(html[at:])
     return runs, tags
 
@@ -95,9 +101,9 @@ def fit_weights(pages: list[str], rounds: int = 400) -> tuple[dict[str, float],
     rows, counts = [], {}
     for page in pages:
         runs, tags = read_page(page)
-        inside = [p for p, *_, marks in runs if marks == {"data-main"}]
-        rows += [(f, len(t.split()), marks == {"data-main"}) for _, _, t, f, marks in runs if t.strip()]
-        for p, name in tags:
+        inside = [p for p, *_, marks, _ in runs if marks == {"data-main"}]
+        rows += [(f, len(t.split()), marks == {"data-main"}) for _, _, t, f, marks, _ in runs if t.strip()]
+        for p, name, _ in tags:
             counts.setdefault(name, [1, 1])[int(inside[0] <= p <= inside[-1])] += 1
     names = sorted({f for features, *_ in rows for f in features} - {"html", "body"})
     x = np.array([[1.0, *(n in features for n in names)] for features, *_ in rows])
@@ -114,13 +120,16 @@ def fit_weights(pages: list[str], rounds: int = 400) -> tuple[dict[str, float],
 def main_text(html: str | None, weights: tuple[dict[str, float], dict[str, float]]) -> str:
     """The article's blocks in page order, one a line."""
     words, tag_cost = weights
-    runs, tags = read_page(html or "")
-    known: dict[frozenset, float] = {}
-    items = [(p, tag_cost.get(name, -0.1), None) for p, name in tags]
-    for run in runs:
-        if run[3] not in known:
-            known[run[3]] = words[""] + sum(words.get(f, 0.0) for f in run[3])
-        items.append((run[0], known[run[3]] * len(run[2].split()), run))
+    known: dict[frozenset, float] = {frozenset(): words[""]}
+
+    def score(features: frozenset) -> float:
+        if features not in known:
+            known[features] = words[""] + sum(words.get(f, 0.0) for f in features)
+        return known[features]
+
+    runs, tags = read_page(html or "", score)
+    items = [(p, 0.0 if gap else tag_cost.get(name, -0.1), None) for p, name, gap in tags]
+    items += [(run[0], 0.0 if run[5] else known[run[3]] * len(run[2].split()), run) for run in runs]
     items.sort(key=lambda x: x[0])
     best = total = 0.0
     start, region = 0, (0, 0)
