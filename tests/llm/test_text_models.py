@@ -29,6 +29,14 @@ def test_long_box_does_not_cut_the_article():
         assert html_text.main_text(page.format(box.join(parts)), weights) == html_text.main_text(page.format("".join(parts)), weights) != ""
 
 
+def test_stray_quotes_in_a_tag_take_no_text():
+    # Made-up pages with quotes where attribute values neither begin nor end.
+    weights = html_text.fit_weights(html_text.LABELLED_PAGES)
+    text = "The boats don't leave today. It's the tide that won't turn."
+    for tag in ("<img alt='Today's boats' src=x>", '<img alt="5" screen" src=x>', "<img src=it's>", "<br '>", "<img alt='a > b' src = \"c > d\"/>", "<img alt= >", "<img x=a='>"):
+        assert html_text.main_text(f"<article><p>{tag}{text}</p><p title='x'>{text}</p></article>", weights) == f"{text}\n{text}"
+
+
 def test_weights_generalise_to_a_page_left_out():
     pages = html_text.LABELLED_PAGES
     for i in (0, 2, 4):

@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 from vecsearch.llm.labelled_pages import LABELLED_PAGES
 from vecsearch.session import ship_package
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""", re.S)
+# An attribute's name and value: a quote opens a value only directly after the equals sign.
+NAME_VALUE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?+)?+"""
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|%s)*+)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""" % NAME_VALUE, re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""\shidden(?=[\s=/]|\Z)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 NAME_WORD = re.compile(r"[a-z]+")
@@ -54,7 +56,7 @@ def read_page(html: str, score: Callable[[frozenset], float] = lambda features:
     while found := MARKUP.search(html, at):
         text(html[at:found.start()])
         at = found.end()
-        closing, name, attributes = found.groups()
+        closing, name, attributes = found.group(1, 2, 3)
         if name is None:
             continue
         name = name.lower()
