@@ -37,6 +37,17 @@ def test_stray_quotes_in_a_tag_take_no_text():
         assert html_text.main_text(f"<article><p>{tag}{text}</p><p title='x'>{text}</p></article>", weights) == f"{text}\n{text}"
 
 
+def test_only_attributes_that_hide_do():
+    # Made-up pages whose attribute values speak of hidden things, or that hide a part.
+    weights = html_text.fit_weights(html_text.LABELLED_PAGES)
+    page = "<article {}><p>The harbour <b {}>was</b> quiet.</p></article>"
+    for shown in ('title="The hidden harbour"', "data-title='A hidden gem of the coast'", 'class="flex hidden md:block"', 'title="display: none"', "aria-hidden=false", "title='aria-hidden=true'"):
+        assert html_text.main_text(page.format(shown, shown), weights) == "The harbour was quiet."
+    for hides in ("hidden", "id=x hidden=''", "HIDDEN", 'aria-hidden="true"', "aria-hidden = true", "style='color: red; display : none'", "style=display:none"):
+        assert html_text.main_text(page.format("", hides), weights) == "The harbour quiet."
+        assert html_text.main_text(page.format(hides, ""), weights) == ""
+
+
 def test_weights_generalise_to_a_page_left_out():
     pages = html_text.LABELLED_PAGES
     for i in (0, 2, 4):

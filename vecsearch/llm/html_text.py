@@ -27,7 +27,8 @@ from vecsearch.session import ship_package
 NAME_VALUE = r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*"|'[^']*'|[^\s>"'][^\s>]*+)?+)?+"""
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|%s)*+)>|<[!?/][^>]*(?:>|\Z)|<[a-zA-Z][^>]*(?:>|\Z)""" % NAME_VALUE, re.S)
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-HIDDEN = re.compile(r"""\shidden(?=[\s=/]|\Z)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+MAY_HIDE = re.compile(r"hidden|display\s*:\s*none", re.I)
+HIDDEN = re.compile(r"""hidden=.*|aria-hidden=["']?true.*|style=.*display\s*:\s*none.*""", re.I | re.S)
 NAME_WORD = re.compile(r"[a-z]+")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
@@ -38,6 +39,11 @@ CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an attribute hides its element; other attributes may speak of hidden things."""
+    return bool(MAY_HIDE.search(attributes)) and any(HIDDEN.fullmatch(f"{n}={v}") for n, v in re.findall(NAME_VALUE, attributes))
+
+
 def read_page(html: str, score: Callable[[frozenset], float] = lambda features: 0.0):
     """``(text runs, tags)`` in page order: runs are ``(position, block, text, features, marks, gap)``,
     tags ``(position, name, gap)``. Features name the elements around the run. A gap is unseen or does
@@ -82,7 +88,7 @@ def read_page(html: str, score: Callable[[frozenset], float] = lambda features:
         if name in VOID:
             continue
         own = {name, *(f".{w}" for _, v in ATTRIBUTE.findall(attributes) for w in NAME_WORD.findall(v.lower()))} if attributes else {name}
-        if name in UNSEEN or attributes and HIDDEN.search(attributes):
+        if name in UNSEEN or attributes and is_hidden(attributes):
             own.add("!")
         marks = {m for m in ("data-main", "data-rest") if m in attributes}
         if name in RAW:
