@@ -31,6 +31,13 @@ def test_random_strings_encode_like_the_library(bpe, library):
     assert got == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_very_long_white_space_encodes_like_the_library(bpe, library):
+    run = " " * 1_100_000
+    texts = [run, f"a{run}b", f"a {run}\n", f"{run}<|endoftext|>{run}'s", "\n" * 1_100_000 + "b", "x" + " \n\u3000" * 40_000 + "\x1c 1"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in bpe.encode_batch(texts)]
+    assert [a == b.ids for a, b in zip(got, library.encode_batch(texts, add_special_tokens=False))] == [True] * len(texts)
+
+
 def test_lexicon_finds_exactly_its_words():
     words = {w.encode(): np.arange(len(w), dtype="<u4").tobytes() for w in ("tide", "tides", "ride", "rides", "é", "a")}
     found = Lexicon(compile_lexicon(words)).find([*words, b"tid", b"tidesx", b"", b"zz"])

@@ -17,6 +17,9 @@ import numpy as np
 
 #: White space whose pre-tokens depend on what follows it.
 WHITE_RUN = re.compile(r"\s\s|\s\Z")
+#: A run of the pattern's white space too long for its backtracking, which ends at 1,000,000 characters.
+LONG_RUN = 100_000
+LONG_WHITE = re.compile(r"(?<![{0}])[{0}]{{{1},}}+".format(r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000", LONG_RUN))
 #: Characters that every Unicode version puts in the same class.
 SETTLED = re.compile(r"[\t-\r -~¡-ɏ]*\Z")
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,12 +53,16 @@ class ByteBPE:
             raise ValueError("token ids do not follow the order of the merges")
         self._open()
 
-    def _open(self) -> None:
+    def _encoding(self, pattern: str):
         import tiktoken
 
         special = set(self.special.values())
         ranks = {b: i for i, b in enumerate(self.token_bytes) if b and i not in special}
-        self._merger = tiktoken.Encoding("bytes", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=self.special)
+        return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=ranks, special_tokens=self.special)
+
+    def _open(self) -> None:
+        self._merger = self._encoding(PRE_TOKEN)
+        self._white_merger = None
         self._sizes = np.fromiter(map(len, self.token_bytes), np.int64, len(self.token_bytes))
         self._cache: dict[str, bytes] = {}
 
@@ -68,7 +75,20 @@ class ByteBPE:
 
     def merge_text(self, text: str) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit integers, special tokens included."""
-        return self._merger.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        parts, at = [], 0
+        for run in LONG_WHITE.finditer(text) if len(text) >= LONG_RUN else ():
+            # The run is one pre-token, without its last character if ordinary text follows.
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(self.special), end):
+                end -= 1
+            self._white_merger = self._white_merger or self._encoding(r"\s+")
+            parts += [self._merge(self._merger, text[at:run.start()]), self._merge(self._white_merger, text[run.start():end])]
+            at = end
+        return b"".join([*parts, self._merge(self._merger, text[at:])])
+
+    @staticmethod
+    def _merge(merger, text: str) -> bytes:
+        return merger.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
     def merge_units(self, units: list[str]) -> list[bytes]:
         """Ids of each unit as it encodes after a space, all merged in one call."""
