@@ -102,3 +102,19 @@ def test_order_minhash(spark, docs, no_docs, texts):
     pairs = order_minhash.with_fingerprint(order_minhash.with_fingerprint(pairs, "a", "x"), "b", "y")
     edited, swapped, shuffled = (r[0] for r in pairs.select(order_minhash.likeness("x", "y")).collect())
     assert edited > swapped > shuffled
+
+
+def test_order_minhash_of_texts_without_spaces(spark):
+    # Made-up texts: random characters, and words parted by other white space than spaces.
+    r = random.Random(4)
+    draw = lambda signs, n: "".join(r.choice(signs) for _ in range(n))
+    chinese, latin = [chr(0x4E00 + i) for i in range(2000)], "abcdefghijklmnopqrstuvwxyz"
+    rows = []
+    for make in (lambda: draw(chinese, 3000), lambda: draw(latin, 3000), lambda: "\n".join(draw(latin, 6) for _ in range(500)), lambda: "\t".join(draw(latin, 6) for _ in range(500))):
+        text, other = make(), make()
+        rows.append((text, text[:1000] + "xyz" + text[1000:2700] + other[:300], other))
+    table = spark.createDataFrame(rows, "a STRING, b STRING, c STRING")
+    for text, name in (("a", "x"), ("b", "y"), ("c", "z")):
+        table = order_minhash.with_fingerprint(table, text, name)
+    for edited, unlike in table.select(order_minhash.likeness("x", "y"), order_minhash.likeness("x", "z")).collect():
+        assert edited > 0.6 and unlike < 0.3

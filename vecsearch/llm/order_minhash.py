@@ -6,6 +6,10 @@ selects its ``TUPLE`` smallest elements, puts them back in text order and hashes
 matches between two texts when both selected the same elements in the same order, so moved
 text lowers the likeness as well as changed text. Everything runs as DataFrame operations.
 
+Words stand between white space. A longer stretch without any, as in Chinese or Japanese, counts
+as overlapping pieces of four characters, one from each character on, so an edit changes only
+the pieces around it.
+
 Null texts count as empty, and empty texts are alike. A text of fewer words than a k-mer is
 one element. Very long texts need only a sort of their own words.
 """
@@ -17,6 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KMER_WORDS = 2
+#: A whole word of up to 20 characters, or one character of a longer stretch; group 1 is the word or piece.
+WORD = r"(?<!\S)\S{1,20}+(?!\S)"
+WORD_OR_PIECE = rf"(?=({WORD}|\S{{1,4}}))(?:{WORD}|\S)"
 SLOT_BITS = 6
 TUPLE = 2
 BUCKET_ROWS = 4_000
@@ -29,7 +36,7 @@ def _slot(element: Column) -> Column:
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name ARRAY<BIGINT>``: one value for each slot that has elements, slot bits first."""
     w, s, e, t = (f"{name}_{x}" for x in ("words", "sorted", "elements", "selected"))
-    df = df.withColumn(w, F.split(F.coalesce(text, F.lit("")), " "))
+    df = df.withColumn(w, F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_OR_PIECE), F.lit(1)))
     last = F.greatest(F.size(w) - KMER_WORDS, F.lit(0))
     kmer = lambda i: F.struct(F.xxhash64(*(F.get(w, i + j) for j in range(KMER_WORDS))).alias("hash"), i.alias("at"))
     df = df.withColumn(s, F.sort_array(F.transform(F.sequence(F.lit(0), last), kmer))).drop(w)
