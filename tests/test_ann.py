@@ -77,6 +77,17 @@ def test_fewer_different_vectors_than_cells(spark):
     assert sorted(r.members for r in rows) == [0, 0, 6, 6]
 
 
+def test_queries_with_sparse_cells_get_k_rows(spark):
+    rows = [(i, [float(i // 2 * 10), float(i % 2)], i // 2) for i in range(12)]
+    index = spark.createDataFrame(rows, "product_id BIGINT, embedding ARRAY<FLOAT>, cell INT")
+    cents = spark.createDataFrame([(c, [c * 10.0, 0.5], 2) for c in range(6)], ivf.CENTROID_SCHEMA)
+    queries = spark.createDataFrame([(1, [0.0, 0.0]), (2, [52.0, 1.0])], "query_id BIGINT, embedding ARRAY<FLOAT>")
+    got = ivf.ivf_search(queries, index, cents, 5, nprobe=1)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, knn_join(queries, index, 5).collect()))
+    assert got.count() == 10
+    assert ivf.probes_for_recall(queries, index, cents, 5, recall=1.0) == 3
+
+
 def test_centroid_conditions(spark, sf001, tmp_dir):
     cents = ann.vector_centroids(spark, sf001, path=tmp_dir)
     vecs = ann.supplied_product_vectors(spark, sf001).where(F.exists("embedding", lambda x: x != 0.0))
