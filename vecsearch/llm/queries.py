@@ -1,4 +1,4 @@
-"""Named jobs over a folder of corpus tables: ``documents``, ``pages`` and ``labels``.
+"""Named jobs over a folder of corpus tables: ``documents``, ``pages``, ``benchmark`` and ``labels``.
 
 Each takes the session and the folder and returns one row per document, page or piece.
 Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names on the driver.
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecsearch.llm import encoding, exact_copies, html_text, order_minhash, packing, personal_data, quality, repeated_text, simhash, token_counts
+from vecsearch.llm import (bbit_minhash, encoding, exact_copies, html_text, lexical_search, packing, personal_data, quality,
+                          repeated_text, simhash, token_counts)
 from vecsearch.llm.bpe import ByteBPE, load_bpe
 
 
@@ -44,21 +45,6 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"), byte_bpe())
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Order MinHash of every document, and how alike it is to the next document and to a copy
-    of itself whose last third is replaced by the start of the next document."""
-    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = order_minhash.with_fingerprint(docs, "text", "own")
-    docs = order_minhash.with_next_row(docs, "doc_id", {"next_text": "text", "next": "own"})
-    docs = docs.withColumn("n_chars", F.char_length("text").cast("bigint"))
-    tail = F.floor(F.col("n_chars") / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - tail), F.substring("next_text", F.lit(1), tail))
-    docs = order_minhash.with_fingerprint(docs.withColumn("edited_text", edited).drop("text", "next_text"), "edited_text", "edited")
-    return docs.select("doc_id", "n_chars", F.sha2("edited_text", 256).alias("edited_sha256"),
-                       order_minhash.as_text("own").alias("fingerprint"), order_minhash.as_text("edited").alias("edited_fingerprint"),
-                       order_minhash.likeness("own", "edited").alias("near_edited"), order_minhash.likeness("own", "next").alias("near_next"))
-
-
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of identical texts and whether it is the one that stays."""
     return exact_copies.exact_copies(_table(spark, folder, "documents"), digest=True)
@@ -85,3 +71,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = quality.fit_ordinal(quality.rated_sample(docs, _table(spark, folder, "labels")))
     return quality.score_quality(docs, model)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share most of their five-word shingles, and whether it stays."""
+    found = bbit_minhash.near_copies(_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
