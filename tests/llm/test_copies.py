@@ -86,6 +86,18 @@ def test_repeated_passages(spark, docs, no_docs, texts):
     assert repeated_text.remove_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_start_anywhere(spark):
+    """Made-up letters: pairs of texts that share a passage, at all places and little over the limit."""
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    rows = []
+    for i in range(0, 400, 2):
+        passage = letters(rng.randrange(395, 520))
+        rows += [(j, letters(rng.randrange(300)) + passage + letters(rng.randrange(300))) for j in (i, i + 1)]
+    table = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(4)
+    assert {x[0]: tuple(x)[1:] for x in repeated_text.remove_repeats(table).collect()} == plain_removal(dict(rows), 400)
+
+
 def test_order_minhash(spark, docs, no_docs, texts):
     with_prints = order_minhash.with_fingerprint(docs, "text", "own")
     near = order_minhash.with_next_row(with_prints, "doc_id", {"next_id": "doc_id", "next": "own"}, bucket_rows=3)

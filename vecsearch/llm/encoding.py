@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from vecsearch.llm.bpe import ByteBPE
 from vecsearch.llm.lexicon import Lexicon, compile_lexicon
-from vecsearch.session import ship_package
+from vecsearch.session import scratch_dir, ship_package
 
 LEXICON_WORDS = 50_000
 
@@ -30,8 +30,16 @@ LEXICON_WORDS = 50_000
 def frequent_words(docs: DataFrame, text: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
     """The ``limit`` most frequent space-separated words over all rows, ties in word order."""
     words = docs.select(F.explode(F.split(text, " ")).alias("word")).where(F.col("word").rlike(r"^[!-~¡-ɏ]{1,40}$"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
-    return [r["word"] for r in top.collect()]
+    path = scratch_dir(docs.sparkSession, "word-counts")
+    words.groupBy("word").agg(F.count("*").alias("n"), F.floor(8 * F.log2(F.count("*"))).alias("size")).write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
+    # Only words of the sizes that the most frequent ones have are sorted and sent to the driver.
+    least, seen = 0, 0
+    for size, n in sorted(map(tuple, counted.groupBy("size").count().collect()), reverse=True):
+        least, seen = size, seen + n
+        if seen >= limit:
+            break
+    return [r["word"] for r in counted.where(F.col("size") >= least).orderBy(F.desc("n"), "word").limit(limit).collect()]
 
 
 def ship_lexicon(docs: DataFrame, bpe: ByteBPE, text: str = "text") -> str:

@@ -5,7 +5,8 @@ made on the histogram of lengths and its size does not grow with the corpus:
 
 1. list the patterns of one to three lengths that fill a sequence exactly;
 2. fit how often to use each by non-negative least squares against the histogram;
-3. round down, and pack what is left over best-fit, largest first, again as patterns.
+3. round down, and pack what is left over best-fit, largest first, again as patterns; of several
+   shares of the fitted repeats, keep the one that needs the fewest sequences.
 
 Each planned pattern repeats many times. A piece finds its place from its rank among the
 pieces of its length: ranks come from counts per task, so no length is gathered anywhere.
@@ -31,6 +32,8 @@ from vecsearch.session import scratch_dir, ship_package
 CAPACITY = 1024
 END_TOKEN = 2
 FIT_ROUNDS = 200
+#: Shares of the fitted repeats that are planned as patterns; the rest is packed best-fit.
+SHARES = (1.0, 0.75, 0.5, 0.25)
 
 
 def cut_pieces(docs: DataFrame, bpe: ByteBPE, *, capacity: int = CAPACITY, end_token: int = END_TOKEN,
@@ -95,14 +98,9 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, rounds: int = FIT_R
     return x
 
 
-def plan_patterns(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """``(lengths of a sequence, repeats)`` runs that use up ``histogram[length]`` exactly."""
-    capacity = len(histogram) - 1
-    left = histogram.astype(np.int64).copy()
-    plan = []
-    if left[capacity]:
-        plan.append(((capacity,), int(left[capacity])))
-        left[capacity] = 0
+def fill_sequences(left: np.ndarray, patterns: np.ndarray, repeats: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Use each pattern up to its repeats, most used first, then pack what is left best-fit, largest first."""
+    left, capacity, plan = left.copy(), len(left) - 1, []
 
     def take(pattern: tuple[int, ...], most: int) -> None:
         need = {n: pattern.count(n) for n in pattern}
@@ -112,13 +110,10 @@ def plan_patterns(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
             for n, m in need.items():
                 left[n] -= m * repeats
 
-    patterns = exact_patterns(np.nonzero(left)[0], capacity)
-    if len(patterns):
-        x = fit_repeats(patterns, left)
-        for i in np.argsort(-x, kind="stable"):
-            if x[i] < 1:
-                break
-            take(tuple(int(n) for n in patterns[i] if n), int(x[i]))
+    for i in np.argsort(-repeats, kind="stable"):
+        if repeats[i] < 1:
+            break
+        take(tuple(int(n) for n in patterns[i] if n), int(repeats[i]))
     while left.any():
         pattern, room, spare = [], capacity, left.copy()
         while room and len(fits := np.nonzero(spare[:room + 1])[0]):
@@ -133,6 +128,21 @@ def plan_patterns(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
     return plan
 
 
+def plan_patterns(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """``(lengths of a sequence, repeats)`` runs that use up ``histogram[length]`` exactly.
+
+    Exact patterns can use up the short pieces that long ones need. So the fitted repeats are
+    rounded down at several ``SHARES`` of their size, and the plan with the fewest sequences is kept."""
+    capacity = len(histogram) - 1
+    left = histogram.astype(np.int64).copy()
+    full = [((capacity,), int(left[capacity]))] if left[capacity] else []
+    left[capacity] = 0
+    patterns = exact_patterns(np.nonzero(left)[0], capacity)
+    repeats = fit_repeats(patterns, left) if len(patterns) else np.empty(0)
+    plans = [fill_sequences(left, patterns, np.floor(share * repeats)) for share in SHARES]
+    return full + min(plans, key=lambda plan: sum(n for _, n in plan))
+
+
 def place_table(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     """Rows ``(length, first rank, sequence of the first rank, offset)`` sorted by length and rank:
     the pieces from one rank to the next row's take the same offset in consecutive sequences."""

@@ -141,7 +141,9 @@ def personal_data(docs: DataFrame, *, id_col: str = "doc_id", text: str = "text"
 
 def mask_personal_data(docs: DataFrame, *, text: str = "text") -> DataFrame:
     """The same rows and columns with personal data in ``text`` masked; null texts stay null."""
-    rest = [c for c in docs.columns if c != text]
-    out = _map_texts(docs.withColumn("was_null", F.col(text).isNull()), [*rest, "was_null"], text, "masked_text STRING",
+    given = docs.toDF(*(f"given_{c}" for c in docs.columns))  # names that the steps below don't use
+    whole = f"given_{text}"
+    rest = [c for c in given.columns if c != whole]
+    out = _map_texts(given.withColumn("was_null", F.col(whole).isNull()), [*rest, "was_null"], whole, "masked_text STRING",
                      lambda texts, found: [pa.array([masked(t, spans) for t, (_, spans) in zip(texts, found)], pa.string())])
-    return out.withColumn(text, F.when(~F.col("was_null"), F.col("masked_text"))).select(docs.columns)
+    return out.withColumn(whole, F.when(~F.col("was_null"), F.col("masked_text"))).select(given.columns).toDF(*docs.columns)

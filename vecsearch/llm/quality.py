@@ -14,6 +14,7 @@ rows get equal results. Ratings without a document or with nulls are ignored.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 
@@ -63,7 +64,10 @@ def rated_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, *,
     """At most ``rows`` rated texts with their grades, chosen by a hash of the id."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when((F.col("quality") == 1) & (F.col("toxic") == 0), 2)
     rated = labels.select(F.col(id_col).alias("rated"), grade.alias("grade")).where("rated IS NOT NULL AND grade IS NOT NULL")
-    chosen = rated.orderBy(F.xxhash64("rated"), "rated", "grade").limit(rows)
+    # Ids whose hash is low enough for somewhat more than ``rows`` of them, so that sorting gets few.
+    share = (rows + 10 * math.sqrt(rows)) / max(1, rated.count())
+    few = rated.where(F.shiftrightunsigned(F.xxhash64("rated"), 33) < int(min(1.0, share) * 2**31))
+    chosen = few.orderBy(F.xxhash64("rated"), "rated", "grade").limit(rows)
     sample = docs.select(F.col(id_col).alias("id"), F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(chosen), F.col("id") == F.col("rated"))
     return [(r["text"], r["grade"]) for r in sample.select("text", "grade", "id").orderBy("id", "grade", "text").toLocalIterator()]
 

@@ -165,7 +165,8 @@ def passages(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
 def block_entries(parts: DataFrame, length: int) -> DataFrame:
     """Entries of ``BLOCK`` suffixes, counted from the anchor so that equal text gives equal
-    blocks. Outer key: the bytes all of them share; inner key: the bytes any of them has."""
+    blocks. Outer key: the bytes all of them share and their place beside the anchor, which tells
+    apart the entries of two runs that meet in one block; inner key: the bytes any of them has."""
     def kernel(batches):
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
@@ -185,7 +186,8 @@ def block_entries(parts: DataFrame, length: int) -> DataFrame:
                 clipped = ((lo - top + BLOCK - 1) * 64 + top + length - hi).astype(np.uint64)
                 inner = [mix(hashes.of(lo + move, hi - lo, j) + clipped).view(np.int64) for j in (0, 1)]
                 inside = (lo >= first) & (hi <= last + length)
-                yield _frame({"outer": hashes.of(top + move, length - BLOCK + 1, 0).view(np.int64), "inner": inner[0], "inner2": inner[1],
+                shared = mix(hashes.of(top + move, length - BLOCK + 1, 0) + (c["anchor"][own] - top).astype(np.uint64))
+                yield _frame({"outer": shared.view(np.int64), "inner": inner[0], "inner2": inner[1],
                               "known": inside & c["known"][own], "id": batch.column("id").take(pa.array(own)),
                               "row": batch.column("row").take(pa.array(own)), "first": first, "lo": lo, "hi": hi})
 
