@@ -16,24 +16,32 @@ from vecsearch.llm.queries import byte_bpe
 from vecsearch.session import scratch_dir
 
 
+def _renamed(docs: DataFrame) -> DataFrame:
+    """The documents with ``given_`` before each name, so that no column meets one of a stage's own."""
+    return docs.toDF(*(f"given_{c}" for c in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop toxic and poor documents, judged by a model fitted on the rated ones."""
     model = quality.fit_ordinal(quality.rated_sample(docs, spark.read.parquet(f"{folder}/labels.parquet")))
-    return quality.score_quality(docs, model, carry=tuple(docs.columns)).where("kept").select(docs.columns)
+    given = _renamed(docs)
+    scored = quality.score_quality(given, model, id_col="given_doc_id", text="given_text", carry=tuple(given.columns))
+    return scored.where("kept").select(given.columns).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text, the one with the largest id, and one of repeated rows."""
     copies = exact_copies(docs).where("NOT kept").select(F.col("doc_id").alias("copy"))
-    left = docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return left.withColumn("nth_repeat", F.row_number().over(repeats)).where("nth_repeat = 1").select(docs.columns)
+    left = _renamed(docs).join(copies, F.col("given_doc_id") == F.col("copy"), "left_anti")
+    repeats = Window.partitionBy("given_doc_id", F.xxhash64("given_text")).orderBy("given_doc_id")
+    return left.withColumn("nth", F.row_number().over(repeats)).where("nth = 1").drop("nth").toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
     copies = simhash.near_copies(docs, shingle_words=3, max_bits=2).where("doc_id != component_id")
-    return docs.join(copies.select(F.col("doc_id").alias("copy")), F.col("doc_id") == F.col("copy"), "left_anti")
+    copies = copies.select(F.col("doc_id").alias("copy"))
+    return _renamed(docs).join(copies, F.col("given_doc_id") == F.col("copy"), "left_anti").toDF(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
