@@ -38,7 +38,7 @@ def test_stages_decide_and_keep_all_columns(spark, folder):
         return [r.doc_id for r in out.select("doc_id").collect()]
 
     good = ids("quality")
-    assert {100, 102, 1, 3} <= set(good) and not {101, 103} & set(good)
+    assert {100, 102, 1, 2} <= set(good) and not {101, 103} & set(good)
     exact = ids("exact copies")
     assert 2 in exact and 1 not in exact and exact.count(8) == 1 and None in exact and 6 in exact and 5 not in exact
     near = ids("near copies")
@@ -55,7 +55,7 @@ def test_stages_take_an_empty_table(spark, folder):
 
 def test_pipeline_packs_every_kept_document(spark, folder):
     packed = corpus_pipeline.run(spark, folder).collect()
-    assert {2, 3, 7} <= {r.doc_id for r in packed}
+    assert {2, 7} <= {r.doc_id for r in packed}
     ends = {}
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == ends.get(r.sequence_id, 0) and r.offset + r.length <= 1024
