@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, duck
-from vecsearch.plans import catalog, evaluation, indexing, search, tuning
+from vecsearch.plans import catalog, evaluation, indexing, search, sync, tuning
 from vecsearch.plans.reference_sql import ORACLES
 
 QUERIES = {
@@ -26,7 +26,7 @@ QUERIES = {
     "bounded_batch_indexing": indexing.bounded_batch_indexing,
     "index_append_new_only": indexing.index_append_new_only,
     "index_plain_append": indexing.index_plain_append,
-    "index_incremental_refresh": indexing.index_incremental_refresh,
+    "index_incremental_refresh": sync.index_incremental_refresh,
     "index_save_reload": indexing.index_save_reload,
     "query_embedding": search.query_embedding,
     "document_embedding": search.document_embedding,

@@ -223,3 +223,11 @@ def merge_catalog(products: DataFrame, updates: DataFrame) -> DataFrame:
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Latest change-feed image per product_id (by ``updated_at``, ties to the larger update_id)."""
     return latest_images(update_images(updates))
+
+
+def withdraw(images: DataFrame, removals: DataFrame) -> DataFrame:
+    """Current images without withdrawn products: those removed at or after their image's time, or
+    at any time where the image is the delivered one. A later change has relisted its product."""
+    last = removals.groupBy("product_id").agg(F.max("removed_at").alias("removed_at"))
+    gone = F.col("removed_at").isNotNull() & (F.col("updated_at").isNull() | (F.col("removed_at") >= F.col("updated_at")))
+    return images.join(last, "product_id", "left").where(~gone).drop("removed_at")

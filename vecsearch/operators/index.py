@@ -7,9 +7,9 @@ Layout under an index folder::
 
 Every write goes to a new ``part`` folder and counts only once Spark has committed it
 (``_SUCCESS``); a write that stops part-way is never read, so a rerun that skips ids
-already present finishes a build without losing or duplicating rows. Changes to existing rows (a refresh) write the next
-version, carrying unchanged rows over with their stored vectors. Opening an index with an
-encoder whose fingerprint differs from the recorded one fails.
+already present finishes a build without losing or duplicating rows. Saving an index again
+writes the next version. An index whose rows change is kept in buckets, see ``index_sync``.
+Opening an index with an encoder whose fingerprint differs from the recorded one fails.
 """
 
 from __future__ import annotations
@@ -162,7 +162,8 @@ def _write(rows: DataFrame, target: str, mode: str, max_rows_per_file: int | Non
     w.parquet(target)
 
 
-def _ensure_meta(spark: SparkSession, path: str, encoder: Encoder) -> None:
+def ensure_encoder(spark: SparkSession, path: str, encoder: Encoder) -> None:
+    """Record the encoder of a new index; refuse another one for an index that has one."""
     if path_exists(spark, f"{path}/encoder/meta/_SUCCESS"):
         check_encoder(spark, path, encoder)
     else:
@@ -189,7 +190,7 @@ def append_rows(
     build after that many writes, as an interruption would.
     """
     ship_package(spark)
-    _ensure_meta(spark, path, encoder)
+    ensure_encoder(spark, path, encoder)
     v = current_version(spark, path)
     if v is None:
         v = 0
@@ -230,39 +231,3 @@ def create_or_append(
     append_rows(spark, path, rows, encoder, new_only=True, chunks=chunks,
                 max_rows_per_file=max_rows_per_file, stop_after=stop_after)
     return open_index(spark, path, encoder)
-
-
-def refresh_index(spark: SparkSession, path: str, current: DataFrame, encoder: Encoder, batch_size: int | None = None) -> DataFrame:
-    """Bring the index in line with ``current`` product images, writing the next version.
-
-    ``current`` has one row per product with ``product_name`` and ``product_description``.
-    Rows whose name and text are unchanged keep their stored vector; new or changed texts
-    are embedded; products whose text became NULL are dropped.
-    """
-    ship_package(spark)
-    _ensure_meta(spark, path, encoder)
-    want = with_product_text(current).where(F.col("product_text").isNotNull()).select(
-        "product_id", "product_name", "product_text"
-    )
-    old = read_rows(spark, path)
-    v = current_version(spark, path)
-    if old is None:
-        new_rows = embed_rows(want, encoder, batch_size)
-        next_v = 0 if v is None else v + 1
-    else:
-        o = old.select(
-            "product_id",
-            F.col("product_name").alias("__old_name"),
-            F.col("product_text").alias("__old_text"),
-            F.col("embedding").alias("__old_vec"),
-        )
-        joined = want.join(o, "product_id", "left")
-        same = joined.where(F.col("__old_text").eqNullSafe(F.col("product_text")))
-        kept = same.select("product_id", "product_name", "product_text", F.col("__old_vec").alias("embedding"))
-        changed = joined.where(~F.col("__old_text").eqNullSafe(F.col("product_text"))).select(
-            "product_id", "product_name", "product_text"
-        )
-        new_rows = kept.unionByName(embed_rows(changed, encoder, batch_size))
-        next_v = v + 1
-    _write(new_rows, new_part_path(path, next_v), "overwrite", None)
-    return open_index(spark, path, encoder)

@@ -101,6 +101,10 @@ def catalog_updates(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalog_updates")
 
 
+def catalog_removals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "catalog_removals")
+
+
 def product_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_vectors")
 

@@ -1,10 +1,10 @@
 """Streaming merge of the catalogue change feed, and index maintenance from it.
 
-The merged catalogue is kept as snapshots ``snap=<n>``: ``snap=0`` holds the delivered
-catalogue and micro-batch ``b`` writes ``snap=b+1`` from the latest committed snapshot
-at or below ``b`` plus the batch's updates. The merge keeps the latest image per product
-by (``updated_at``, ``update_id``), so late and re-delivered updates never overwrite a
-newer image and a replayed batch rewrites the same snapshot.
+Catalogue and index are stored in buckets of product ids. A micro-batch reads the buckets that
+its products fall in, merges its changes and writes those buckets again; the others stay. The
+merge keeps the latest image per product by (``updated_at``, ``update_id``), so late and
+re-delivered updates never overwrite a newer image, and a batch that is run again after a stop
+changes nothing that it had stored.
 """
 
 from __future__ import annotations
@@ -13,50 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vecsearch.functions.encoders import Encoder
 from vecsearch.operators import catalog as C
-from vecsearch.operators import index as I
-from vecsearch.session import committed_versions, ship_package
+from vecsearch.operators.buckets import BucketedTable
+from vecsearch.operators.index_sync import sync_index
+from vecsearch.session import ship_package
 from vecsearch.streaming.common import file_stream, run_to_end
 
 
-def _latest_snapshot(spark: SparkSession, table: str, at_most: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, table, "snap") if at_most is None or v <= at_most]
-    return versions[-1] if versions else None
-
-
-def read_merged(spark: SparkSession, table: str) -> DataFrame:
-    """The current merged catalogue."""
-    v = _latest_snapshot(spark, table)
-    if v is None:
-        raise ValueError(f"no merged catalogue at {table}")
-    return spark.read.parquet(f"{table}/snap={v}")
-
-
-def _seed(spark: SparkSession, table: str, products: DataFrame) -> None:
-    if _latest_snapshot(spark, table) is None:
-        C.catalog_images(products).write.mode("overwrite").parquet(f"{table}/snap=0")
-
-
 def upsert_stream(spark: SparkSession, updates_path: str, products: DataFrame, table: str, checkpoint: str,
                   schema, max_files_per_trigger: int = 1, index_path: str | None = None,
                   encoder: Encoder | None = None) -> DataFrame:
     """Merge the change feed at ``updates_path`` into the catalogue at ``table``.
 
-    With ``index_path`` and ``encoder`` every batch also refreshes the index: changed
+    With ``index_path`` and ``encoder`` every batch also updates the index: changed
     texts are re-embedded, unchanged rows keep their vectors, NULL texts are dropped.
     """
     ship_package(spark)
-    _seed(spark, table, products)
-    if index_path is not None and encoder is not None and not I.index_exists(spark, index_path):
-        I.refresh_index(spark, index_path, read_merged(spark, table), encoder)
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_snapshot(spark, table, batch_id)
-        current = spark.read.parquet(f"{table}/snap={prev}")
-        merged = C.latest_images(current.unionByName(C.update_images(batch)))
-        merged.write.mode("overwrite").parquet(f"{table}/snap={batch_id + 1}")
-        if index_path is not None and encoder is not None:
-            I.refresh_index(spark, index_path, spark.read.parquet(f"{table}/snap={batch_id + 1}"), encoder)
+    delivered = C.catalog_images(products)
+    catalog = BucketedTable(spark, table, "product_id", delivered.schema)
+    if not catalog.commits():
+        catalog.sync(delivered)
+    indexed = index_path is not None and encoder is not None
+    if indexed:
+        sync_index(spark, index_path, catalog.read(), encoder)
+
+    def merge_batch(batch: DataFrame, _batch_id: int) -> None:
+        buckets = [r.bucket for r in batch.select(catalog.bucket().alias("bucket")).distinct().collect()]
+        if buckets:
+            catalog.sync(C.latest_images(catalog.read(buckets).unionByName(C.update_images(batch))), buckets=buckets)
+            if indexed:
+                sync_index(spark, index_path, catalog.read(buckets), encoder, buckets)
 
     stream = file_stream(spark, updates_path, schema, max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint))
-    return read_merged(spark, table)
+    return catalog.read()
