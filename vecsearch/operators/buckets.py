@@ -19,10 +19,15 @@ from pyspark.sql import types as T
 from vecsearch.session import committed_versions, path_exists, scratch_dir
 
 
+#: Rows of a bucket when a table is created, and its fewest buckets.
+BUCKET_ROWS, LEAST_BUCKETS = 50_000, 8
+
+
 class BucketedTable:
-    """Rows with one ``key`` each in ``buckets`` parts; the number is fixed when the table is created."""
+    """Rows with one ``key`` each in a number of ``buckets`` that is fixed when the table is created:
+    as given, or by the number of its first rows."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: T.StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: T.StructType, buckets: int | None = None):
         self.spark, self.path, self.key, self.schema = spark, path, key, schema
         self.columns = schema.fieldNames()
         held = self.commits()
@@ -68,6 +73,8 @@ class BucketedTable:
         Rows are compared in the columns that ``wanted`` has. ``build`` turns new and changed rows
         of ``wanted`` into rows of the table; the others are kept as stored. With ``buckets``,
         ``wanted`` has all rows of these buckets, and the others are neither read nor changed."""
+        if self.buckets is None:
+            self.buckets = max(LEAST_BUCKETS, -(-wanted.count() // BUCKET_ROWS))
         given = [c for c in wanted.columns if c != self.key]
         new = wanted.select(F.col(self.key), F.struct(*given).alias("new"))
         old = self.read(buckets).select(F.col(self.key), F.struct(*given).alias("old"))

@@ -34,7 +34,7 @@ def upsert_stream(spark: SparkSession, updates_path: str, products: DataFrame, t
         catalog.sync(delivered)
     indexed = index_path is not None and encoder is not None
     if indexed:
-        sync_index(spark, index_path, catalog.read(), encoder)
+        sync_index(spark, index_path, catalog.read(), encoder, n_buckets=catalog.buckets)
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
         buckets = [r.bucket for r in batch.select(catalog.bucket().alias("bucket")).distinct().collect()]
