@@ -308,6 +308,11 @@ class SuppliedVectors:
             F.col(self.key), F.size(v).alias("length")
         )
 
+    def checksum(self) -> str:
+        """A number that changes with the usable vectors and not with their order."""
+        total = F.sum(F.xxhash64(self.key, "embedding").cast("decimal(38,0)"))
+        return str(self.usable().agg(total).first()[0])
+
     def lookup(self, df: DataFrame, df_key: str, out_col: str = "embedding", how: str = "left") -> DataFrame:
         vec = self.usable().withColumnRenamed(self.key, "__vkey").withColumnRenamed("embedding", out_col)
         joined = df.join(vec, df[df_key] == vec["__vkey"], how)

@@ -41,3 +41,26 @@ GROUP BY p.product_id"""
 UNJUDGED_WORDS = f"""
 WITH {REQUESTS}, {JUDGED}
 SELECT words, count(*) AS n_requests FROM requests WHERE words <> '' AND words NOT IN (SELECT words FROM judged) GROUP BY words"""
+
+HYBRID_SEARCH = f"""
+WITH texts AS (
+    SELECT product_id, regexp_extract_all(lower(coalesce(product_description, product_name)), '[\\p{{L}}\\p{{N}}]+') AS words
+    FROM (SELECT DISTINCT * FROM product_catalog) WHERE coalesce(product_description, product_name) IS NOT NULL),
+asked AS (SELECT query_id, unnest(list_distinct(regexp_extract_all(lower(query), '[\\p{{L}}\\p{{N}}]+'))) AS word FROM search_queries),
+counted AS (SELECT product_id, length, word, count(*) AS f FROM (SELECT product_id, len(words) AS length, unnest(words) AS word FROM texts) GROUP BY ALL),
+held AS (SELECT word, count(*) AS n FROM counted GROUP BY word),
+every AS (SELECT count(*) AS total, avg(len(words)) AS mean FROM texts),
+scored AS (
+    SELECT query_id, product_id, sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean)) AS score
+    FROM asked JOIN counted USING (word) JOIN held USING (word), every GROUP BY query_id, product_id),
+by_words AS (SELECT query_id, product_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, product_id) AS keyword_rank FROM scored),
+usable AS (SELECT product_id, embedding FROM product_vectors SEMI JOIN texts USING (product_id) WHERE len(embedding) = 64),
+distances AS (
+    SELECT query_id, u.product_id, list_sum(list_transform(list_zip(q.embedding::DOUBLE[], u.embedding::DOUBLE[]), lambda x: (x[1] - x[2]) ** 2)) AS score
+    FROM query_vectors q SEMI JOIN search_queries USING (query_id), usable u WHERE len(q.embedding) = 64),
+by_vector AS (SELECT query_id, product_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9), product_id) AS vector_rank FROM distances),
+fused AS (
+    SELECT query_id, product_id, keyword_rank, vector_rank, coalesce(1 / (60 + keyword_rank), 0) + coalesce(1 / (60 + vector_rank), 0) AS score
+    FROM (FROM by_words WHERE keyword_rank <= 100) FULL JOIN (FROM by_vector WHERE vector_rank <= 100) USING (query_id, product_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 9) DESC, product_id) AS rank FROM fused)
+SELECT query_id, rank, product_id, keyword_rank, vector_rank, score FROM ranked WHERE rank <= 5"""

@@ -13,7 +13,9 @@ from vecsearch.functions.encoders import HashingEncoder, SuppliedVectors
 from vecsearch.operators.catalog import distinct_products, with_product_text
 from vecsearch.operators.evaluation import judged_vectors, with_distance
 from vecsearch.operators.index import index_rows
+from vecsearch.operators.keywords import fuse_rankings, keyword_search
 from vecsearch.operators.knn import knn_join
+from vecsearch.operators.replay import image_periods, replay_requests
 from vecsearch.operators.search import batch_search, search
 from vecsearch.sources import tables
 
@@ -43,6 +45,13 @@ def request_batch_search(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     return batch_search(reqs, catalog_index(spark, folder, enc), enc, k, query_id="request_id", k_col="k")
 
 
+def request_replay_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged request answered from the catalogue as it stood at that moment, following the
+    change and removal feeds; ``update_id`` names the change that made the image found."""
+    images = image_periods(tables.products(spark, folder), tables.catalog_updates(spark, folder), tables.catalog_removals(spark, folder))
+    return replay_requests(tables.requests(spark, folder).dropDuplicates(["request_id"]), images, HashingEncoder(), k_col="k")
+
+
 def similar_products_top5(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every indexed product, the five most similar other products."""
     idx = catalog_index(spark, folder)
@@ -125,6 +134,13 @@ def supplied_vector_search(spark: SparkSession, folder: str, k: int = 5) -> Data
     return knn_join(qs, supplied_index_rows(spark, folder), k, query_id="query_id", index_id="product_id")
 
 
+def hybrid_search(spark: SparkSession, folder: str, k: int = 5, depth: int = 100) -> DataFrame:
+    """The ``k`` products that rank best for every query by its words and by its supplied vector,
+    out of the ``depth`` best of either; rare words such as brands then count beside meaning."""
+    by_words = keyword_search(tables.queries(spark, folder), searchable_products(spark, folder), depth)
+    return fuse_rankings(by_words, supplied_vector_search(spark, folder, depth), k, "keyword_rank", "vector_rank")
+
+
 def supplied_vector_index(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Index the catalogue with the supplied vectors; vectors of the wrong length are
     written to a report table next to the index instead of being indexed."""
