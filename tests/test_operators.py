@@ -153,6 +153,15 @@ def test_index_search_and_appends(spark, catalogue, tmp_dir):
     assert search(spark, idx, LOOKUP, None).count() == 0
 
 
+def test_search_over_repeated_ids_returns_k_rows(spark):
+    rows = [(1, "desk", "desk", [1.0, 0.0]), (1, "old desk", "old desk", [1.0, 0.5]), (2, "lamp", "lamp", [0.0, 1.0]), (3, None, None, None)]
+    idx = spark.createDataFrame(rows, "product_id BIGINT, product_name STRING, product_text STRING, embedding ARRAY<FLOAT>")
+    asked = [float(x) for x in LOOKUP.matrix(["desk"])[0][0]]
+    far = sorted((sum((a - b) ** 2 for a, b in zip(asked, r[3])), r[0], r[1]) for r in rows if r[3])
+    found = search(spark, idx, LOOKUP, "desk", k=2).orderBy("rank").collect()
+    assert [(r["rank"], r.product_id, r.product_name) for r in found] == [(i, *x[1:]) for i, x in enumerate(far[:2], 1)]
+
+
 def test_missing_or_empty_index_counts_as_absent(spark, catalogue, tmp_dir):
     products, _, _ = catalogue
     path = os.path.join(tmp_dir, "index")
