@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecsearch.llm.skew import join_groups
 from vecsearch.operators.components import connected_components
 from vecsearch.session import scratch_dir, ship_package
 
@@ -106,7 +107,7 @@ def near_copies(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_bits
     path = scratch_dir(spark, "fingerprints")
     fingerprints(docs, shingle_words=shingle_words, id_col=id_col, text=text).write.parquet(path)
     rows = spark.read.parquet(path)
-    distinct = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first")).where(F.col("first").isNotNull())
+    distinct = rows.groupBy("fingerprint").agg(F.min(id_col).alias("first"), F.count("*").alias("equal")).where(F.col("first").isNotNull())
     masks = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(m).cast("bigint").alias("mask")) for i, m in enumerate(block_masks(blocks, max_bits))))
     keyed = distinct.withColumn("m", F.explode(masks)).select(
         F.col("m.i").alias("i"), F.col("fingerprint").bitwiseAND(F.col("m.mask")).alias("shared"), "fingerprint", "first")
@@ -124,5 +125,5 @@ def near_copies(docs: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_bits
     kind = docs.schema[id_col].dataType.simpleString()
     found = connected_components(groups.mapInArrow(kernel, f"a {kind}, b {kind}"))
     classes = distinct.join(found, F.col("first") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("print"), F.coalesce("component", "first").alias("component_id"))
-    return rows.join(classes, F.col("fingerprint") == F.col("print"), "left").select(id_col, "fingerprint", "component_id")
+        "fingerprint", "equal", F.coalesce("component", "first").alias("component_id"))
+    return join_groups(rows, classes, "fingerprint", "equal").select(id_col, "fingerprint", "component_id")
