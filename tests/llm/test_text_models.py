@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from vecsearch.llm import html_text, personal_data, quality
 from vecsearch.llm.tagger import Tagger, example
@@ -48,6 +49,15 @@ def test_only_attributes_that_hide_do():
         assert html_text.main_text(page.format(hides, ""), weights) == ""
 
 
+def test_time_grows_with_the_page_however_deep_it_nests():
+    # A made-up page: every element opens inside the one before, and closing tags match none.
+    n = 60_000
+    page = "<article>" + "<div>" * n + "<p>The harbour opens at noon.</p></section>" + "</span>" * n
+    start = time.process_time()
+    assert [text for _, _, text, *_ in html_text.read_page(page)[0]] == ["The harbour opens at noon."]
+    assert time.process_time() - start < 20
+
+
 def test_weights_generalise_to_a_page_left_out():
     pages = html_text.LABELLED_PAGES
     for i in (0, 2, 4):

@@ -13,6 +13,7 @@ whole, unclosed and cut-off markup included.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from html import unescape
 
@@ -51,8 +52,13 @@ def read_page(html: str, score: Callable[[frozenset], float] = lambda features:
     runs, tags = [], []
     # Name, features, marks, whether this or an outer element scores above zero, whether it is a gap.
     stack: list[tuple[str, frozenset, frozenset, bool, bool]] = [("", frozenset(), frozenset(), False, False)]
+    opened: Counter = Counter()  # open elements by name
     block = position = at = 0
 
+    def close(first: int) -> None:
+        opened.subtract(element[0] for element in stack[first:])
+        del stack[first:]
+
     def text(part: str) -> None:
         nonlocal position
         if part and "!" not in stack[-1][1]:
@@ -73,15 +79,13 @@ def read_page(html: str, score: Callable[[frozenset], float] = lambda features:
         tags.append((position, name, stack[-1][4]))
         position += 1
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+            if opened[name]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name))
             continue
         ends = CLOSES_ITSELF.get(name) or ({"p"} if name in ENDS_PARAGRAPH else ())
-        for i in range(len(stack) - 1, 0, -1) if ends else ():
+        for i in range(len(stack) - 1, 0, -1) if any(opened[e] for e in ends) else ():
             if stack[i][0] in ends:
-                del stack[i:]
+                close(i)
                 break
             if stack[i][0] not in INLINE:
                 break
@@ -96,6 +100,7 @@ def read_page(html: str, score: Callable[[frozenset], float] = lambda features:
             at = end.start() if end else len(html)
         features = stack[-1][1] | own
         good = "!" not in features and score(features) > 0
+        opened[name] += 1
         stack.append((name, features, stack[-1][2] | marks, good or stack[-1][3], stack[-1][3] and not good))
     text(html[at:])
     return runs, tags

@@ -27,6 +27,8 @@ WORD_OR_PIECE = rf"(?=({WORD}|\S{{1,4}}))(?:{WORD}|\S)"
 SLOT_BITS = 6
 TUPLE = 2
 BUCKET_ROWS = 4_000
+#: Most id ranges for each shuffle partition; beyond it ranges grow, as their sort can spill.
+RANGES_PER_PARTITION = 4
 
 
 def _slot(element: Column) -> Column:
@@ -77,10 +79,12 @@ def as_text(fingerprint: str) -> Column:
 def with_next_row(df: DataFrame, id_col: str, columns: dict[str, str], bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``columns`` (new name: column) of the next row by descending id, the first row after the last.
 
-    Ids are dealt to ranges of about ``bucket_rows``, each sorted on its own; a range ends
-    with a copy of the row that opens the next one, so no sort or window spans the table."""
+    Ids are dealt to ranges of about ``bucket_rows`` or, in a table too large for that, to a fixed
+    number for each shuffle partition. Each range is sorted on its own and ends with a copy of the
+    row that opens the next one, so no sort or window spans the table."""
     ids = df.select(F.col(id_col).cast("double").alias("at"))
-    n = max(1, ids.count() // bucket_rows)
+    most = RANGES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(1, min(ids.count() // bucket_rows, most))
     cuts = sorted(set(ids.where("at IS NOT NULL").approxQuantile("at", [i / n for i in range(1, n)], 0.2 / n))) if n > 1 else []
     splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     lowest = -float(2**63)
