@@ -141,6 +141,12 @@ def test_near_copies_of_rows_without_id_and_of_no_rows(spark, no_docs):
     assert bbit_minhash.near_copies(no_docs).count() == 0
 
 
+def test_band_keys_of_all_documents_are_not_broadcast(spark):
+    classes = spark.range(50).selectExpr("id AS node", "array(id, id + 1) AS bands", "CAST('x' AS BINARY) AS signature")
+    plan = bbit_minhash.candidate_links(classes, 85)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[band", plan)
+
+
 def test_estimate_corrects_for_bits_that_agree_by_chance():
     import numpy as np
 

@@ -189,7 +189,8 @@ def candidate_links(classes: DataFrame, percent: int) -> DataFrame:
 
     keyed = classes.select("node", F.explode("bands").alias("band"))
     counts = keyed.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    found = keyed.join(counts, "band").join(classes.select("node", "signature"), "node")
+    # A sort-merge join: the size of exploded rows is estimated too low, and they would be broadcast.
+    found = keyed.hint("merge").join(counts, "band").join(classes.select("node", "signature"), "node")
     return block_links(found, "band", F.ceil(F.col("members") / BLOCK_SIGNATURES), "signature", find)
 
 
