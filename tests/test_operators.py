@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import sys
 
 import numpy as np
@@ -125,6 +126,12 @@ def test_judged_pairs_and_metrics_on_the_hand_catalogue(spark, catalogue):
     assert m.n_pairs == 5
 
 
+def test_product_vectors_are_not_broadcast_to_judgments(spark, catalogue):
+    products, queries, judgments = catalogue
+    plan = E.judged_vectors(judgments, queries, products, HashingEncoder())._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[product_id", plan)
+
+
 def test_correlation_is_null_when_undefined(spark):
     one = spark.createDataFrame([(0.5, 1.0)], "cosine DOUBLE, score DOUBLE")
     flat = spark.createDataFrame([(0.1, 1.0), (0.4, 1.0), (0.9, 1.0)], "cosine DOUBLE, score DOUBLE")
