@@ -132,6 +132,12 @@ def test_product_vectors_are_not_broadcast_to_judgments(spark, catalogue):
     assert re.search(r"SortMergeJoin \[product_id", plan)
 
 
+def test_query_vectors_are_not_shuffled_for_every_judgment(spark, catalogue):
+    products, queries, judgments = catalogue
+    plan = E.judged_vectors(judgments, queries, products, HashingEncoder())._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ArrowEvalPython") < plan.index("Join [product_id")
+
+
 def test_correlation_is_null_when_undefined(spark):
     one = spark.createDataFrame([(0.5, 1.0)], "cosine DOUBLE, score DOUBLE")
     flat = spark.createDataFrame([(0.1, 1.0), (0.4, 1.0), (0.9, 1.0)], "cosine DOUBLE, score DOUBLE")
