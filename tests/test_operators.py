@@ -14,7 +14,7 @@ from vecsearch.functions.encoders import HashingEncoder, ModelEncoder, SuppliedV
 from vecsearch.operators import catalog as C
 from vecsearch.operators import evaluation as E
 from vecsearch.operators import index as I
-from vecsearch.operators.knn import knn_join
+from vecsearch.operators.knn import TopK, knn_join
 from vecsearch.operators.search import search
 from vecsearch.operators.training import CosineTuner, assign_batches, cosine_gradient
 from vecsearch.sources import tables
@@ -338,3 +338,9 @@ def test_products_file_binds_columns_by_position(spark, tmp_dir):
         f.write(lines)
     got = sorted(map(tuple, read_products_tsv(spark, f"{tmp_dir}/products.tsv").collect()))
     assert got == [(1, "desk", "Desks", "Home / Desks", 'a "wide"\tdesk\nof oak', None, 4.0, 4.5, None), (2, "lamp", *[None] * 7)]
+
+
+def test_queries_of_a_search_are_held_once_in_single_precision():
+    queries = np.random.default_rng(1).normal(size=(2000, 64)).astype(np.float32)
+    found = TopK(np.arange(2000), queries, np.full(2000, 5))
+    assert np.shares_memory(found.q_mat, queries) and found.q_mat.dtype == np.float32
