@@ -127,3 +127,12 @@ def test_near_duplicates_against_brute_force(spark, sf001, tmp_dir):
     assert len(set(got) & set(want)) >= 0.9 * len(want)
     for key, c in got.items():
         assert c == pytest.approx(want.get(key, c), abs=1e-9)
+
+
+def test_nearest_centroid_decides_ties_like_exact_distances():
+    rng = np.random.default_rng(3)
+    x, c = rng.normal(size=(700, 16)), rng.normal(size=(40, 16))
+    c[30], c[31] = c[4], c[5] + 1e-9
+    x[:40] = c
+    exact = ((x[:, None] - c) ** 2).sum(2).argmin(1)
+    assert (ivf.nearest_centroid(x, c) == exact).all() and exact[30] == 4 and exact[31] == 31
