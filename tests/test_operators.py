@@ -344,3 +344,11 @@ def test_queries_of_a_search_are_held_once_in_single_precision():
     queries = np.random.default_rng(1).normal(size=(2000, 64)).astype(np.float32)
     found = TopK(np.arange(2000), queries, np.full(2000, 5))
     assert np.shares_memory(found.q_mat, queries) and found.q_mat.dtype == np.float32
+
+
+def test_codes_of_many_tokens_are_let_go():
+    from vecsearch.functions import encoders
+
+    hashing_matrix([" ".join(f"t{i}" for i in range(600_000))], 48)
+    hashing_matrix(["one two"], 48)
+    assert set(encoders._CODE_CACHE[48]) == {"one", "two"}
