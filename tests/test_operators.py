@@ -14,6 +14,7 @@ from vecsearch.functions.encoders import HashingEncoder, ModelEncoder, SuppliedV
 from vecsearch.operators import catalog as C
 from vecsearch.operators import evaluation as E
 from vecsearch.operators import index as I
+from vecsearch.operators import knn
 from vecsearch.operators.knn import TopK, knn_join
 from vecsearch.operators.search import search
 from vecsearch.operators.training import CosineTuner, assign_batches, cosine_gradient
@@ -346,6 +347,18 @@ def test_queries_of_a_search_are_held_once_in_single_precision():
     assert np.shares_memory(found.q_mat, queries) and found.q_mat.dtype == np.float32
 
 
+def test_few_rows_of_an_index_need_their_exact_distance(monkeypatch):
+    rng, exact, seen = np.random.default_rng(3), knn.exact_sq_l2, []
+    queries, rows = rng.normal(size=(40, 16)), rng.normal(size=(20_000, 16))
+    monkeypatch.setattr(knn, "exact_sq_l2", lambda a, b, ia, ib: seen.append(len(ia)) or exact(a, b, ia, ib))
+    found = TopK(np.arange(40), queries, np.full(40, 5))
+    for at in range(0, 20_000, 200):
+        found.add(np.arange(at, at + 200), rows[at:at + 200])
+    nearest = np.argsort(((queries[:, None] - rows) ** 2).sum(-1), axis=1)[:, :5]
+    assert (found.best[0][1].reshape(40, 5) == nearest).all()
+    assert sum(seen) < 40 * 5 * 20  # of 100 batches
+
+
 def test_codes_of_many_tokens_are_let_go():
     from vecsearch.functions import encoders
 
