@@ -136,3 +136,20 @@ def test_nearest_centroid_decides_ties_like_exact_distances():
     x[:40] = c
     exact = ((x[:, None] - c) ** 2).sum(2).argmin(1)
     assert (ivf.nearest_centroid(x, c) == exact).all() and exact[30] == 4 and exact[31] == 31
+
+
+def test_cell_search_keeps_the_best_of_each_query(monkeypatch):
+    rng, cut, sorted_rows = np.random.default_rng(5), ivf.TopK._cut, []
+    queries, rows = rng.normal(size=(300, 8)).astype(np.float32), rng.normal(size=(6000, 8))
+    cells, probed = rng.integers(0, 60, 6000), np.array([rng.permutation(60)[:3] for _ in range(300)], np.int32)
+    ks = rng.integers(1, 9, 300)
+    monkeypatch.setattr(ivf.TopK, "_cut", staticmethod(lambda cand, k: sorted_rows.append(len(cand[0])) or cut(cand, k)))
+    found = ivf.CellTopK(np.arange(300), queries, ks, probed, False)
+    for at in range(0, 6000, 1000):
+        found.add(np.arange(at, at + 1000), rows[at:at + 1000], cells[at:at + 1000])
+    query, row, _, _ = found.best
+    for q in range(300):
+        inside = np.flatnonzero(np.isin(cells, probed[q]))
+        order = np.argsort(((rows[inside] - queries[q]) ** 2).sum(1))
+        assert row[query == q].tolist() == inside[order[:ks[q]]].tolist()
+    assert max(sorted_rows) < 1000  # of queries that found a row, not of all
