@@ -105,6 +105,15 @@ def test_centroid_conditions(spark, sf001, tmp_dir):
         assert np.abs(np.array([m[f"m{i}"] for i in range(64)]) - c[m.cell]).max() < 1e-4
 
 
+def test_each_cell_is_stored_in_one_file(spark, tmp_dir, monkeypatch):
+    rows = [(i, [float(i % 8), float(i // 8 % 2)]) for i in range(64)]
+    vecs = spark.createDataFrame(rows, "product_id BIGINT, embedding ARRAY<FLOAT>").repartition(6)
+    monkeypatch.setattr(ann, "supplied_product_vectors", lambda *_: vecs)
+    stored = ann.ivf_cell_assignment(spark, "", path=tmp_dir)
+    assert stored.count() == 64
+    assert len(spark.read.parquet(f"{tmp_dir}/ivf").inputFiles()) == stored.select("cell").distinct().count() == 8
+
+
 def test_append_keeps_centroids_and_old_rows(spark, sf001, tmp_dir):
     out = ann.ivf_index_append(spark, sf001, path=tmp_dir)
     before = spark.read.parquet(f"{tmp_dir}/ivf").where(F.lit(True))
