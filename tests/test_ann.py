@@ -117,6 +117,7 @@ def test_each_cell_is_stored_in_one_file(spark, tmp_dir, monkeypatch):
 def test_append_keeps_centroids_and_old_rows(spark, sf001, tmp_dir):
     out = ann.ivf_index_append(spark, sf001, path=tmp_dir)
     before = spark.read.parquet(f"{tmp_dir}/ivf").where(F.lit(True))
+    assert len(before.inputFiles()) <= 2 * before.select("cell").distinct().count()
     assert out.count() == out.select("product_id").distinct().count()
     cents = spark.read.parquet(f"{tmp_dir}/centroids")
     assert cents.count() == ann.vector_centroids(spark, sf001, path=f"{tmp_dir}/again").count()
