@@ -3,7 +3,11 @@ appends with fixed centroids and near-duplicate recall against brute force."""
 
 from __future__ import annotations
 
+import tracemalloc
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -163,3 +167,18 @@ def test_cell_search_keeps_the_best_of_each_query(monkeypatch):
         order = np.argsort(((rows[inside] - queries[q]) ** 2).sum(1))
         assert row[query == q].tolist() == inside[order[:ks[q]]].tolist()
     assert max(sorted_rows) < 1000  # of queries that found a row, not of all
+
+
+def test_counting_near_rows_holds_few_distances_at_once():
+    rng = np.random.default_rng(9)
+    queries, rows, cells = rng.normal(size=(20_000, 3)).astype(np.float32), rng.normal(size=(3_000, 3)), rng.integers(0, 5, 3_000).astype(np.int32)
+    batch = pa.RecordBatch.from_arrays([pa.array(list(rows)), pa.array(cells)], ["embedding", "cell"])
+    tracemalloc.start()
+    kernel = ivf._count_near(SimpleNamespace(value=(np.arange(20_000), queries, np.full(20_000, 0.01))))
+    found = pa.Table.from_batches(list(kernel(iter([batch])))).to_pydict()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    got = {(q, c): n for q, c, n in zip(*found.values()) if q < 200}
+    near = ((queries[:200, None].astype(np.float64) - rows) ** 2).sum(2) <= 0.01
+    want = {(q, c): n for q in range(200) for c in range(5) if (n := int((near[q] & (cells == c)).sum()))}
+    assert got == want and peak < 150 << 20
