@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import sys
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -17,7 +18,7 @@ from vecsearch.operators import index as I
 from vecsearch.operators import knn
 from vecsearch.operators.knn import TopK, knn_join
 from vecsearch.operators.search import search
-from vecsearch.operators.training import CosineTuner, assign_batches, cosine_gradient
+from vecsearch.operators.training import Adam, CosineTuner, assign_batches, cosine_gradient
 from vecsearch.sources import tables
 from vecsearch.sources.tables import PRODUCT_COLUMNS
 from vecsearch.sources.tsv import read_products_tsv, read_tsv
@@ -365,3 +366,18 @@ def test_codes_of_many_tokens_are_let_go():
     hashing_matrix([" ".join(f"t{i}" for i in range(600_000))], 48)
     hashing_matrix(["one two"], 48)
     assert set(encoders._CODE_CACHE[48]) == {"one", "two"}
+
+
+def test_adam_steps_in_place_follow_its_formula():
+    rng, m1, m2 = np.random.default_rng(4), 0.0, 0.0
+    w = rng.normal(size=(300, 300))
+    want, adam = w.copy(), Adam(w.shape)
+    for t in range(1, 6):
+        g = rng.normal(size=w.shape)
+        m1, m2 = 0.9 * m1 + (1 - 0.9) * g, 0.999 * m2 + (1 - 0.999) * g * g
+        want -= 0.01 * (m1 / (1 - 0.9**t)) / (np.sqrt(m2 / (1 - 0.999**t)) + 1e-8)
+        tracemalloc.start()
+        adam.step(w, g, 0.01)
+        assert tracemalloc.get_traced_memory()[1] < w.nbytes // 4
+        tracemalloc.stop()
+    assert np.allclose(w, want, rtol=0, atol=1e-14)
