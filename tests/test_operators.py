@@ -360,6 +360,24 @@ def test_few_rows_of_an_index_need_their_exact_distance(monkeypatch):
     assert sum(seen) < 40 * 5 * 20  # of 100 batches
 
 
+def test_short_queries_skip_rows_that_cannot_be_near(monkeypatch):
+    rng, meet, met = np.random.default_rng(6), knn.IndexRows.candidates, []
+    text = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 500, n))
+    lengths = rng.permutation(np.r_[rng.integers(2, 9, 5_000), rng.integers(60, 120, 15_000)])
+    queries, rows = (hashing_matrix([text(n) for n in sizes])[0] for sizes in (rng.integers(1, 5, 200), lengths))
+    ids, ks = np.arange(200), rng.integers(1, 12, 200)
+    monkeypatch.setattr(knn.IndexRows, "candidates", lambda self, q_ids, *rest: met.append(len(q_ids) * len(self.ids)) or meet(self, q_ids, *rest))
+    found = []
+    for kind in (knn.NearestRows, TopK):
+        met.clear()
+        best = kind(ids, queries, ks)
+        for at in range(0, 20_000, 10_000):
+            best.add(np.arange(at, at + 10_000), rows[at:at + 10_000])
+        found.append((sorted(row for b in best.batches() for row in zip(*b.to_pydict().values())), sum(met)))
+    assert found[0][0] == found[1][0]
+    assert found[0][1] < found[1][1] * 0.7
+
+
 def test_codes_of_many_tokens_are_let_go():
     from vecsearch.functions import encoders
 
