@@ -73,6 +73,8 @@ def test_blocked_exact_search_equals_brute_force(spark, sf001):
     names = dict(query_id="vec_id", index_id="vec_id", out_index_id="neighbor_id")
     blocked = knn_join(emb, emb, 5, max_broadcast_bytes=0, block_rows=90, **names)
     assert sorted(map(tuple, blocked.collect())) == sorted(map(tuple, knn_join(emb, emb, 5, **names).collect()))
+    # no vector is copied for the blocks of the other side
+    assert "explode" not in blocked._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_fewer_different_vectors_than_cells(spark):
