@@ -145,6 +145,22 @@ def test_near_duplicates_against_brute_force(spark, sf001, tmp_dir):
         assert c == pytest.approx(want.get(key, c), abs=1e-9)
 
 
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    rows = [(i, [1.0, 0.0, 0.0]) for i in range(60)] + [(60, [1.0, 0.1, 0.0]), (61, [1.0, 0.1, 0.0]), (62, [0.0, 0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "product_id BIGINT, embedding ARRAY<FLOAT>")
+    cents = spark.createDataFrame([(0, [1.0, 0.0, 0.0], 62), (1, [0.0, 0.0, 1.0], 1)], ivf.CENTROID_SCHEMA)
+    compared, compare = [], ivf.block_close_pairs
+    monkeypatch.setattr(ivf, "block_close_pairs", lambda left, *rest: compared.append(left.count()) or compare(left, *rest))
+    found = [(r.a, r.b) for r in ivf.close_pairs(vectors, cents, 0.95, id_col="product_id", nprobe=1).collect()]
+    assert compared == [3]
+    assert sorted(found) == [(a, b) for a in range(62) for b in range(a + 1, 62)]
+    links = ivf.close_pairs(vectors, cents, 0.95, id_col="product_id", nprobe=1, connect_only=True).collect()
+    assert len(links) == 61 and {x for r in links for x in (r.a, r.b)} == set(range(62))
+    members = spark.createDataFrame([(i, 0, 60) for i in range(60)], "qid BIGINT, first BIGINT, n BIGINT")
+    own = spark.createDataFrame([(0, 0, 1.0)], "a BIGINT, b BIGINT, cosine DOUBLE")
+    assert ivf._for_all_copies(own, members, part_rows=7).distinct().count() == 60 * 59 // 2
+
+
 def test_nearest_centroid_decides_ties_like_exact_distances():
     rng = np.random.default_rng(3)
     x, c = rng.normal(size=(700, 16)), rng.normal(size=(40, 16))
