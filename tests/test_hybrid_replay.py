@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from support import assert_same_rows, duck
 from vecsearch.functions.encoders import HashingEncoder, SuppliedVectors
 from vecsearch.operators import index as I
+from vecsearch.operators import knn
 from vecsearch.operators.catalog import UPSERT_COLUMNS
-from vecsearch.operators.keywords import keyword_search
+from vecsearch.operators.keywords import BestTexts, keyword_search
 from vecsearch.operators.knn import tie_key
 from vecsearch.operators.replay import image_periods, replay_requests, within_radius
 from vecsearch.plans import indexing, relevance_sql, search
@@ -33,6 +35,25 @@ def test_keyword_search_prefers_rare_words_and_short_texts(spark):
     assert keyword_search(queries, texts.limit(0), 10).count() == 0
 
 
+def test_only_the_best_of_many_matches_are_kept():
+    texts = pa.array([["chair"] * (i % 5 + 1) + ["lamp"] * (i % 5 == 0) for i in range(400)])
+    best = BestTexts([np.array([0]), np.array([0, 1])], pa.array(["chair", "lamp"]), np.array([1.0, 9.0]), 3.0, 3)
+    for at in (0, 200):
+        best.add(np.arange(at, at + 200), texts.slice(at, 200))
+    query, found, score = next(best.rows())
+    assert query.tolist() == [0, 0, 0, 1, 1, 1] and found.tolist() == [4, 9, 14, 0, 5, 10]
+    assert score[0] == pytest.approx(2.2 * 5 / (5 + 0.3 + 0.9 * 5 / 3))
+
+
+def test_large_searches_return_rows_from_few_tasks(spark, monkeypatch):
+    index = spark.range(100).selectExpr("id AS nid", "array(float(id), 0f) AS nvec").repartition(60)
+    queries = spark.createDataFrame([(7, [7.0, 0.0], 90)], "qid BIGINT, qvec ARRAY<FLOAT>, qk INT")
+    monkeypatch.setattr(knn, "MAX_CANDIDATES", 100)
+    found = knn._broadcast_candidates(queries, index, False)
+    assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism < 60
+    assert found.count() == 100
+
+
 def standing_at(at, products, updates, removals):
     """Texts and update ids of the products as they stood at one moment."""
     current = {p.product_id: (None, None, p) for p in products}
